@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from claimspark.operators import amounts as A
 from claimspark.operators import indicators as K
 from claimspark.operators import search as Q
+from claimspark.operators import validation as VAL
 from claimspark.operators import versions as V
 from claimspark.sources.tables import ClaimTables
 
@@ -180,3 +181,76 @@ def search_attachments(spark: SparkSession, path: str) -> DataFrame:
     c = Q.AttachmentCriteria(general_type="FILE", title_contains="lab", mime="application/pdf",
                              claim=Q.ClaimCriteria(status=16))
     return Q.search_attachments(tables(spark, path), c).select("attachment_id", "claim_id")
+
+
+# Validation -------------------------------------------------------------------
+
+def _batch(spark: SparkSession, path: str):
+    t = tables(spark, path)
+    return t, VAL.batch_claims(t)
+
+
+def claim_category(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.claim_category(tables(spark, path))
+
+
+def valid_policies(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return VAL.valid_policies(t, t.current_claims())
+
+
+def covering_benefits(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.covering_benefits(*_batch(spark, path))
+
+
+def claim_products(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.claim_products(*_batch(spark, path))
+
+
+def check_dates(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_dates(_batch(spark, path)[1])
+
+
+def check_member(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_member(*_batch(spark, path))
+
+
+def check_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_catalog(*_batch(spark, path))
+
+
+def check_price_list(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_price_list(*_batch(spark, path))
+
+
+def check_care_type(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_care_type(*_batch(spark, path))
+
+
+def check_patient_category(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_patient_category(*_batch(spark, path))
+
+
+def check_frequency(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_frequency(*_batch(spark, path))
+
+
+def check_waiting_period(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_waiting_period(*_batch(spark, path))
+
+
+def check_quantity_limit(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_quantity_limit(*_batch(spark, path))
+
+
+def check_category_limit(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.check_category_limit(*_batch(spark, path))
+
+
+def validate_claims(spark: SparkSession, path: str) -> DataFrame:
+    out = VAL.validate_claims(*_batch(spark, path))
+    return out.select("claim_id", "line_id", "kind", "reason", "claim_ok")
+
+
+def batch_frequency_check(spark: SparkSession, path: str) -> DataFrame:
+    return VAL.batch_frequency_check(*_batch(spark, path))
