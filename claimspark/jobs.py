@@ -18,7 +18,14 @@ from claimspark.operators import amounts as A
 from claimspark.operators import indicators as K
 from claimspark.operators import search as Q
 from claimspark.operators import validation as VAL
+from claimspark.operators import pricing as P
 from claimspark.operators import versions as V
+from claimspark.plans import adjudication as ADJ
+from claimspark.plans import store as STORE
+from claimspark.plans import valuation as PV
+from claimspark.plans.store import run_step
+from claimspark.session import work_dir
+from claimspark.functions.columns import round_money
 from claimspark.sources.tables import ClaimTables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -254,3 +261,116 @@ def validate_claims(spark: SparkSession, path: str) -> DataFrame:
 
 def batch_frequency_check(spark: SparkSession, path: str) -> DataFrame:
     return VAL.batch_frequency_check(*_batch(spark, path))
+
+
+# Pricing and valuation ----------------------------------------------------------
+
+def _checked(spark: SparkSession, path: str):
+    t = tables(spark, path)
+    return t, t.current_claims((4,))
+
+
+def assign_products(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _batch(spark, path)
+    return P.assign_products(t, b).drop("claim_id")
+
+
+def verify_packages(spark: SparkSession, path: str) -> DataFrame:
+    return P.verify_packages(tables(spark, path)).select("line_id", "matches")
+
+
+def unit_prices(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _checked(spark, path)
+    return PV.priced_lines(t, b).select("line_id", "unit_price")
+
+
+def policy_context(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _checked(spark, path)
+    lines = t.current_lines().join(b.select("claim_id"), "claim_id", "left_semi")
+    return P.policy_context(t, b, lines).select("claim_id", "policy_id", "version_id", "members", "hospital_visit")
+
+
+def cost_sharing_terms(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _checked(spark, path)
+    lines = t.current_lines().join(b.select("claim_id"), "claim_id", "left_semi")
+    return P.cost_sharing_terms(t, P.policy_context(t, b, lines)).select(
+        "claim_id", "policy_id", "deductible", "ded_prior", "ceiling", "ceiling_prior")
+
+
+def apply_cost_sharing(spark: SparkSession, path: str) -> DataFrame:
+    return PV.value_independently(*_checked(spark, path)).select("line_id", "deducted", "value")
+
+
+def apply_category_ceiling(spark: SparkSession, path: str) -> DataFrame:
+    return PV.value_independently(*_checked(spark, path)).select("line_id", "kept", "category_excess")
+
+
+def apply_ceiling(spark: SparkSession, path: str) -> DataFrame:
+    return PV.value_independently(*_checked(spark, path)).select("line_id", "paid", "exceeded", "excluded")
+
+
+def settle_claims(spark: SparkSession, path: str) -> DataFrame:
+    v = PV.value_independently(*_checked(spark, path))
+    return v.select(
+        "line_id", F.when(F.col("price_origin") == "R", F.lit(None)).otherwise(F.col("paid"))
+        .cast("decimal(18,2)").alias("price_valuated"),
+        F.col("deducted").alias("deductible_amount"), F.col("exceeded").alias("exceed_ceiling_amount"),
+        F.col("category_excess").alias("exceed_ceiling_amount_category"), F.col("paid").alias("remunerated_amount"))
+
+
+def post_ledger(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _checked(spark, path)
+    return PV.ledger_rows(PV.value_in_order(t, b))
+
+
+def policy_budget_fold(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _checked(spark, path)
+    v = PV.value_in_order(t, b)
+    return v.groupBy("claim_id", "policy_id").agg(
+        F.first("ceiling").alias("ceiling"), F.first("ceiling_prior_used").alias("prior"),
+        F.sum("paid").alias("paid")).select(
+        "claim_id", "policy_id", "ceiling", "prior", round_money("paid").alias("paid"))
+
+
+# Adjudication -------------------------------------------------------------------
+
+def _step(spark: SparkSession, name: str, run: str | None, compute):
+    return run_step(spark, work_dir(spark, name, run), compute)
+
+
+def process_claims(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
+    t, b = _checked(spark, path)
+    return _step(spark, "process_claims", run, lambda: ADJ.process_claims(t, b, now))["result"]
+
+
+def submit_claims(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
+    t, b = _batch(spark, path)
+    return _step(spark, "submit_claims", run, lambda: ADJ.submit_claims(t, b, now))["result"]
+
+
+def revalue_claims(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
+    t = tables(spark, path)
+    b = t.current_claims((4,)).filter(F.col("review_status") == 8)
+    return _step(spark, "revalue_claims", run, lambda: ADJ.revalue_claims(t, b, now))["result"]
+
+
+def adjudicate_entered_claims(spark: SparkSession, path: str, now: dt.datetime = NOW,
+                              run: str | None = None) -> DataFrame:
+    """Nightly run: submit every entered claim, then process every checked claim.
+
+    Each step's changes are written before the next starts; with the same
+    ``run`` name a rerun after a stop reuses finished steps.
+    """
+    run = run or f"nightly-{now:%Y%m%d%H%M%S}"
+    t = tables(spark, path)
+    start = t.current_claims((2, 4)).select("claim_id", F.col("status").alias("start_status"))
+    folder = work_dir(spark, "adjudicate_entered_claims", run)
+    sub = run_step(spark, f"{folder}/submit", lambda: ADJ.submit_claims(t, t.current_claims((2,)), now))
+    t1 = STORE.merged(t, sub)
+    proc = run_step(spark, f"{folder}/process", lambda: ADJ.process_claims(t1, t1.current_claims((4,)), now))
+    s1 = sub["result"].select("claim_id", F.col("status").alias("submitted_status"))
+    s2 = proc["result"].select("claim_id", F.col("status").alias("final_status"), "approved")
+    return (start.join(s1, "claim_id", "left").join(s2, "claim_id", "left")
+            .select("claim_id", F.coalesce("submitted_status", "start_status").cast("int").alias("submitted_status"),
+                    F.coalesce("final_status", "submitted_status", "start_status").cast("int").alias("final_status"),
+                    "approved"))

@@ -15,7 +15,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.functions.joins import small
 from claimspark.operators.versions import as_of_join
 from claimspark.sources.tables import ClaimTables
 
@@ -96,7 +95,7 @@ def filter_claims(t: ClaimTables, criteria: ClaimCriteria, claims: DataFrame | N
     for cond in conds:
         df = df.filter(cond)
     if c.facility_levels:
-        fac = small(t.current("facilities").filter(F.col("level").isin(c.facility_levels)).select("facility_id"))
+        fac = t.small("facilities", t.current("facilities").filter(F.col("level").isin(c.facility_levels)).select("facility_id"))
         df = df.join(fac, "facility_id", "left_semi")
     if c.member_genders:
         mem = t.current("insurees").filter(F.col("gender").isin(c.member_genders)).select("member_id")
@@ -133,7 +132,7 @@ def scope_claims(t: ClaimTables, viewer: Viewer, claims: DataFrame | None = None
     if viewer.kind == "district" and viewer.districts is not None:
         fac = t.current("facilities").join(viewer.districts.select("district_id").distinct(), "district_id",
                                            "left_semi").select("facility_id")
-        return df.join(small(fac), "facility_id", "left_semi")
+        return df.join(t.small("facilities", fac), "facility_id", "left_semi")
     return df.limit(0)
 
 
@@ -173,7 +172,7 @@ def claims_billing(t: ClaimTables, items: list[str] | None = None, services: lis
                                     ("lab", "service", labs)):
         if not codes:
             continue
-        entries = small(t.current("billables").filter((F.col("kind") == entry_kind) & F.col("code").isin(codes))
+        entries = t.small("billables", t.current("billables").filter((F.col("kind") == entry_kind) & F.col("code").isin(codes))
                         .select("catalog_id"))
         hit = lines.filter(F.col("kind") == kind).join(entries, "catalog_id", "left_semi").select("claim_id")
         df = df.join(hit, "claim_id", "left_semi")
@@ -297,7 +296,7 @@ def claim_details(t: ClaimTables, ids: DataFrame | None = None) -> DataFrame:
     members = t.current("insurees").select(
         "member_id", F.col("number").alias("member_number"),
         F.concat_ws(" ", "other_names", "last_name").alias("member_name"))
-    facilities = small(t.current("facilities").select(
+    facilities = t.small("facilities", t.current("facilities").select(
         "facility_id", F.col("code").alias("facility_code"), F.col("name").alias("facility_name")))
     lines = t.current_lines().groupBy("claim_id").agg(F.count(F.lit(1)).alias("lines"))
     att = t.current("claim_attachments").groupBy("claim_id").agg(F.count(F.lit(1)).alias("attachments"))

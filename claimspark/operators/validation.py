@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from claimspark.config import CATEGORY_LIMITS, CATEGORY_PRIORITY
 from claimspark.functions.columns import inpatient, is_adult, target_date, valid_at
-from claimspark.functions.joins import small
 from claimspark.sources.tables import ClaimTables
 
 
@@ -40,7 +39,7 @@ def checked_lines(t: ClaimTables, claims: DataFrame) -> DataFrame:
 
 
 def _current_entries(t: ClaimTables) -> DataFrame:
-    return small(t.current("billables"))
+    return t.small("billables", t.current("billables"))
 
 
 def _members(t: ClaimTables) -> DataFrame:
@@ -108,7 +107,7 @@ def valid_policies(t: ClaimTables, claims: DataFrame, detail: bool = False) -> D
 def benefit_terms(t: ClaimTables) -> DataFrame:
     """Current benefits of current products, one row per (product, kind, catalogue entry)."""
     prods = t.current("products").select("product_id", F.explode("benefits").alias("b"))
-    return small(prods.filter(F.col("b.validity_to").isNull()).select("product_id", "b.*")
+    return t.small("products", prods.filter(F.col("b.validity_to").isNull()).select("product_id", "b.*")
                  .drop("validity_from", "validity_to"))
 
 
@@ -119,7 +118,7 @@ def covering_rows(t: ClaimTables, claims: DataFrame) -> DataFrame:
     that also lists uncovered lines with reason 3. Adds the age group at d,
     the cover interval ``effective``/``expiry`` and the ``rank`` of each row.
     """
-    lines = (checked_lines(t, claims).drop("product_id", "policy_id")
+    lines = (checked_lines(t, claims).drop("product_id", "policy_id", "price_origin")
              .join(_members(t).select("member_id", "dob"), "member_id", "left"))
     lines = lines.withColumn("adult", is_adult("dob", "d"))
     pols = valid_policies(t, claims, detail=True)
@@ -202,7 +201,7 @@ def add_price_list_reason(t: ClaimTables, lines: DataFrame, out: str = "r_price"
     Items use the item list, services the service list, labs the lab list or
     the service list when the facility has none.
     """
-    fac = small(t.current("facilities").select("facility_id", "item_price_list_id", "service_price_list_id",
+    fac = t.small("facilities", t.current("facilities").select("facility_id", "item_price_list_id", "service_price_list_id",
                                                "lab_price_list_id"))
     lst = (F.when(F.col("kind") == "item", F.col("item_price_list_id"))
            .when(F.col("kind") == "service", F.col("service_price_list_id"))
@@ -210,7 +209,7 @@ def add_price_list_reason(t: ClaimTables, lines: DataFrame, out: str = "r_price"
     keyed = (lines.join(fac, "facility_id", "left").withColumn("_plist", lst)
              .withColumn("_ekind", F.when(F.col("kind") == "item", "item").otherwise("service"))
              .drop("item_price_list_id", "service_price_list_id", "lab_price_list_id"))
-    prices = small(t.price_entries.select(
+    prices = t.small("price_entries", t.price_entries.select(
         F.col("price_list_id").alias("_plist"), F.col("kind").alias("_ekind"), "catalog_id",
         F.to_date("validity_from").alias("_pf"), F.to_date("validity_to").alias("_pt")))
     on = ["_plist", "_ekind", "catalog_id"]
@@ -232,7 +231,7 @@ def add_care_type_reason(t: ClaimTables, lines: DataFrame, out: str = "r_care")
 
     A blank facility care type counts as both (B).
     """
-    fac = small(t.current("facilities").select(
+    fac = t.small("facilities", t.current("facilities").select(
         "facility_id", F.when(F.col("care_type").isNull() | (F.trim("care_type") == ""), "B")
         .otherwise(F.col("care_type")).alias("_fac_care")))
     ent = _current_entries(t).select("catalog_id", F.col("care_type").alias("_entry_care"))
@@ -384,7 +383,7 @@ def category_rows(t: ClaimTables, rows: DataFrame, categories: DataFrame) -> Dat
 
     Only service lines are limited; other rows get a NULL code.
     """
-    prods = small(t.current("products").select("product_id", *[f for f, _ in CATEGORY_LIMITS.values()]))
+    prods = t.small("products", t.current("products").select("product_id", *[f for f, _ in CATEGORY_LIMITS.values()]))
     maxes = F.create_map(*[x for c, (f, _) in CATEGORY_LIMITS.items() for x in (F.lit(c), F.col(f))])
     codes = F.create_map(*[x for c, (_, code) in CATEGORY_LIMITS.items() for x in (F.lit(c), F.lit(code))])
     service = F.col("kind") == "service"

@@ -15,6 +15,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
         SparkSession.builder.master(f"local[{cores}]")
         .appName("claimspark")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -58,3 +59,15 @@ def work_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "claimspark", name, run)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a frame that several outputs reuse, computing it a
+    single time (a reliable checkpoint would compute it twice).
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"materialized/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.functions.joins import BROADCAST_LIMIT, estimated_bytes
 from claimspark.schemas import TABLE_DDL
 
 
@@ -41,6 +42,7 @@ class ClaimTables:
         self.spark = spark
         self.path = path
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._fits: dict[str, bool] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:
@@ -49,6 +51,18 @@ class ClaimTables:
             self._cache[name] = read_table(self.spark, self.path, name, check=False)
         return self._cache[name]
 
+    def small(self, name: str, df: DataFrame) -> DataFrame:
+        """Broadcast ``df``, derived from table ``name``, when that whole table is small.
+
+        A filter or projection is never larger than its table, so the size of
+        the table (checked once per bundle) bounds every frame derived from
+        it. Beyond the limit the frame is joined by shuffle instead.
+        """
+        if name not in self._fits:
+            size = estimated_bytes(getattr(self, name))
+            self._fits[name] = size is not None and size <= BROADCAST_LIMIT
+        return F.broadcast(df) if self._fits[name] else df
+
     def with_tables(self, **frames: DataFrame) -> "ClaimTables":
         """A copy of the bundle with some tables replaced."""
         merged = dict(self._cache)
