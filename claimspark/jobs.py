@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import amounts as A
+from claimspark.operators import intake as I
 from claimspark.operators import indicators as K
 from claimspark.operators import search as Q
 from claimspark.operators import validation as VAL
 from claimspark.operators import pricing as P
 from claimspark.operators import versions as V
+from claimspark.operators import workflow as W
 from claimspark.plans import adjudication as ADJ
 from claimspark.plans import store as STORE
 from claimspark.plans import valuation as PV
@@ -374,3 +376,64 @@ def adjudicate_entered_claims(spark: SparkSession, path: str, now: dt.datetime =
             .select("claim_id", F.coalesce("submitted_status", "start_status").cast("int").alias("submitted_status"),
                     F.coalesce("final_status", "submitted_status", "start_status").cast("int").alias("final_status"),
                     "approved"))
+
+
+# Intake -------------------------------------------------------------------------
+
+def check_codes(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _batch(spark, path)
+    return I.check_codes(b, t.claims)
+
+
+def check_entries(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return I.check_entries(t, t.current_claims())
+
+
+def check_restores(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_restores(tables(spark, path).claims)
+
+
+def check_max_quantity(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_max_quantity(*_batch(spark, path))
+
+
+def entry_amounts(spark: SparkSession, path: str) -> DataFrame:
+    return I.entry_amounts(*_batch(spark, path))
+
+
+def assign_codes(spark: SparkSession, path: str) -> DataFrame:
+    t, b = _batch(spark, path)
+    needing = b.filter(F.col("code").isNull() | (F.trim("code") == ""))
+    return I.assign_codes(t.claims, needing)
+
+
+# Workflow -----------------------------------------------------------------------
+
+def flag_frequent_visits(spark: SparkSession, path: str) -> DataFrame:
+    t = tables(spark, path)
+    return W.flag_frequent_visits(t.current_claims(), t.check_ins)
+
+
+def flag_high_amounts(spark: SparkSession, path: str) -> DataFrame:
+    return W.flag_high_amounts(tables(spark, path).current_claims())
+
+
+def mark_claims(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
+    t = tables(spark, path)
+    marks = W.review_selection(t.current_claims())
+    return _step(spark, "mark_claims", run, lambda: W.mark_claims(t, marks, now))["result"]
+
+
+def audit_links(spark: SparkSession, path: str) -> DataFrame:
+    return W.audit_links(tables(spark, path).claims)
+
+
+def snapshot_history(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
+    t = tables(spark, path)
+
+    def compute():
+        claims, lines = V.snapshot_history(t.claims, t.claim_lines, t.current_claims((4,)), now)
+        return {"claims": claims, "claim_lines": lines, "result": V.history_report(claims, lines)}
+
+    return _step(spark, "snapshot_history", run, compute)["result"]

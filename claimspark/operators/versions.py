@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -74,6 +74,25 @@ def new_ids(df: DataFrame, id_col: str, table: DataFrame, table_id: str | None =
     )
 
 
+def fresh_ids(rows: DataFrame, table: DataFrame, id_col: str, claims: DataFrame,
+              group: str = "claim_id") -> DataFrame:
+    """Ids for new rows of ``table``: above every existing id, unique per (claim, rank in claim).
+
+    ``id = max(table ids) + (claim_id - min(claim ids)) x width + rank``,
+    where width is the largest number of new rows of one claim. Ranks are
+    taken within each claim (a small group), so no global ordering is needed.
+    """
+    w = Window.partitionBy(group).orderBy(*[c for c in rows.columns if c != id_col][:1] or [group])
+    ranked = rows.withColumn("_k", F.row_number().over(w))
+    hi = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_hi")).withColumn("_one", F.lit(1))
+    lo = claims.agg(F.min(group).alias("_lo")).withColumn("_one", F.lit(1))
+    width = ranked.agg(F.coalesce(F.max("_k"), F.lit(1)).alias("_w")).withColumn("_one", F.lit(1))
+    return (ranked.withColumn("_one", F.lit(1)).join(F.broadcast(hi), "_one").join(F.broadcast(lo), "_one")
+            .join(F.broadcast(width), "_one")
+            .withColumn(id_col, F.col("_hi") + (F.col(group) - F.col("_lo")) * F.col("_w") + F.col("_k"))
+            .drop("_one", "_hi", "_lo", "_w", "_k"))
+
+
 def snapshot_history(claims: DataFrame, lines: DataFrame, selection: DataFrame, now: dt.datetime):
     """Copy selected current claims and their current lines to closed versions.
 
