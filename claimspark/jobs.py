@@ -20,6 +20,7 @@ from claimspark.operators import indicators as K
 from claimspark.operators import search as Q
 from claimspark.operators import validation as VAL
 from claimspark.operators import pricing as P
+from claimspark.operators import reports as R
 from claimspark.operators import versions as V
 from claimspark.operators import workflow as W
 from claimspark.plans import adjudication as ADJ
@@ -437,3 +438,31 @@ def snapshot_history(spark: SparkSession, path: str, now: dt.datetime = NOW, run
         return {"claims": claims, "claim_lines": lines, "result": V.history_report(claims, lines)}
 
     return _step(spark, "snapshot_history", run, compute)["result"]
+
+
+# Reports ------------------------------------------------------------------------
+
+def claims_overview(spark: SparkSession, path: str, start: dt.date = dt.date(2024, 1, 1),
+                    end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    return R.claims_overview(tables(spark, path), start, end)
+
+
+def claims_overview_footer(spark: SparkSession, path: str, start: dt.date = dt.date(2024, 1, 1),
+                           end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    t = tables(spark, path)
+    return R.overview_footer(t, R.overview_claims(t, start, end), R.claims_overview(t, start, end))
+
+
+def claim_history(spark: SparkSession, path: str, start: dt.date = dt.date(2021, 1, 1),
+                  end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    t = tables(spark, path)
+    return R.claim_history(t, R.busiest_member(t), start, end)
+
+
+def referral_report(spark: SparkSession, path: str, start: dt.date = dt.date(2024, 1, 1),
+                    end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    return R.referral_report(tables(spark, path), start, end)
+
+
+def operational_indicators(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.operational_indicators(tables(spark, path), year)
