@@ -29,7 +29,13 @@ from claimspark.plans import valuation as PV
 from claimspark.plans.store import run_step
 from claimspark.session import work_dir
 from claimspark.functions.columns import round_money
+from claimspark.plans import publish as PUB
+from claimspark.sources import attachments as ATT
+from claimspark.sources import cleaning as CLEAN
+from claimspark.sources import exchange as EX
 from claimspark.sources.tables import ClaimTables
+from claimspark.streaming import check_ins as ST
+from claimspark.streaming import claim_versions as CV
 
 AS_OF = dt.date(2025, 1, 1)
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -466,3 +472,62 @@ def referral_report(spark: SparkSession, path: str, start: dt.date = dt.date(202
 
 def operational_indicators(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
     return R.operational_indicators(tables(spark, path), year)
+
+
+# Sources, sinks and streams -----------------------------------------------------
+
+def load_claim_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "load_claim_tables")
+    return CLEAN.load_claim_tables(spark, path, out)
+
+
+def claim_statements(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "claim_statements")
+    st = EX.claim_statements(tables(spark, path))
+    st.write.mode("overwrite").json(out)
+    return spark.read.schema(st.schema).json(out)
+
+
+def export_claim_xml(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "export_claim_xml")
+    t = tables(spark, path)
+    return EX.export_claim_xml(t, t.current_claims(), out)
+
+
+def ingest_attachments(spark: SparkSession, path: str, now: dt.datetime = NOW,
+                       allowed_domains: tuple[str, ...] = ("clinic-net.test",), out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "ingest_attachments")
+    t = tables(spark, path)
+    judged = ATT.ingest_attachments(t.claim_attachments, t.claims, now, list(allowed_domains))
+    judged.write.mode("overwrite").parquet(f"{out}/judged")
+    done = spark.read.parquet(f"{out}/judged")
+    files = done.filter("accepted AND storage_key IS NOT NULL").withColumn(
+        "day", F.lit(now.strftime("%Y/%m/%d")))
+    files.select("storage_key", "claim_id", "attachment_id", "payload", "day").write.mode("overwrite") \
+        .partitionBy("day").parquet(f"{out}/files")
+    return done.select("attachment_id", "accepted", "reason", "bytes", "storage_key")
+
+
+def export_attachments(spark: SparkSession, path: str) -> DataFrame:
+    return ATT.export_attachments(tables(spark, path).claim_attachments)
+
+
+def publish_indicators(spark: SparkSession, path: str, as_of: dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "indicators", "published")
+    return PUB.publish_indicators(tables(spark, path), out, as_of)
+
+
+def stream_visit_counts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_visit_counts")
+    return ST.run_visit_counts(spark, f"{path}/check_ins*.parquet", out, f"{out}/_checkpoint")
+
+
+def stream_check_in_flags(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_check_in_flags")
+    claims = tables(spark, path).current_claims((19, 20))
+    return ST.run_check_in_flags(spark, f"{path}/check_ins*.parquet", claims, out, f"{out}/_checkpoint")
+
+
+def merge_claim_versions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "merge_claim_versions")
+    return CV.merge_claim_versions(spark, f"{path}/claims*.parquet", out, f"{out}/_checkpoint")

@@ -35,7 +35,8 @@ def run_step(spark: SparkSession, folder: str, compute: Callable[[], dict[str, D
         spark.createDataFrame([(len(frames),)], "frames int").write.mode("overwrite").parquet(marker)
         names = list(frames)
     else:
-        names = [n for n in ("claims", "claim_lines", "ledger", "result", "returns", "feedback", "files")
+        names = [n for n in ("claims", "claim_lines", "ledger", "claim_attachments", "result", "returns",
+                             "feedback", "files", "headers", "lines", "components")
                  if path_exists(spark, os.path.join(folder, n))]
     return {n: spark.read.parquet(os.path.join(folder, n)) for n in names}
 
