@@ -1,7 +1,211 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each entry is written independently of the Spark plan, over views named
-after the tables, and serves as a test of the query with the same name.
+Each statement is written independently of the Spark plan, over views named
+after the tables, and serves as a test of the query of the same name.
+Ethiopian periods use the same day arithmetic as the library:
+k = days since 1970-01-01 + 716732, r = k mod 1461, year = 4 (k div 1461) +
+r div 365 - r div 1460, month = (r mod 365 + 365 (r div 1460)) div 30 + 1.
 """
 
-QUERIES: dict[str, str] = {}
+_ETH = """
+  4 * ((CAST({d} AS DATE) - DATE '1970-01-01' + 716732) // 1461)
+    + ((CAST({d} AS DATE) - DATE '1970-01-01' + 716732) % 1461) // 365
+    - ((CAST({d} AS DATE) - DATE '1970-01-01' + 716732) % 1461) // 1460
+"""
+_ETH_MONTH = """
+  ((((CAST({d} AS DATE) - DATE '1970-01-01' + 716732) % 1461) % 365
+    + 365 * (((CAST({d} AS DATE) - DATE '1970-01-01' + 716732) % 1461) // 1460)) // 30) + 1
+"""
+
+
+def _eth(d: str) -> tuple[str, str]:
+    return _ETH.format(d=d), _ETH_MONTH.format(d=d)
+
+
+Y, M = _eth("c.validity_from")
+
+CURRENT_LINES = "(SELECT DISTINCT ON (line_id) * FROM claim_lines WHERE validity_to IS NULL)"
+
+QUERIES: dict[str, str] = {
+    "with_ethiopian_period": f"""
+SELECT claim_id, {Y} AS eth_year, {M} AS eth_month FROM claims c WHERE validity_to IS NULL""",
+
+    "claim_value_by_outcome": f"""
+SELECT f.district_id AS location_id, f.level, {Y} AS eth_year, {M} AS eth_month,
+  count(*) FILTER (WHERE c.status = 8 AND c.remunerated IS NOT NULL) AS paid_count,
+  coalesce(sum(c.remunerated) FILTER (WHERE c.status = 8 AND c.remunerated IS NOT NULL), 0) AS paid_amount,
+  count(*) FILTER (WHERE c.status = 16 AND c.remunerated IS NULL) AS outstanding_count,
+  coalesce(sum(c.approved) FILTER (WHERE c.status = 16 AND c.remunerated IS NULL), 0) AS outstanding_amount,
+  count(*) FILTER (WHERE c.status = 1) AS rejected_count,
+  coalesce(sum(c.claimed) FILTER (WHERE c.status = 1), 0) AS rejected_amount
+FROM claims c JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL
+WHERE c.validity_to IS NULL
+GROUP BY ALL""",
+
+    "facility_visits": """
+SELECT f.district_id AS location_id, f.district_name AS location_name, count(*) AS visits
+FROM claims c JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL
+WHERE c.validity_to IS NULL AND c.status IN (2, 4, 8)
+GROUP BY ALL""",
+
+    "contracted_facilities": """
+SELECT district_id, min(district_name) AS district_name, count(DISTINCT facility_id) AS facilities
+FROM facilities WHERE validity_to IS NULL AND contract_end_date >= DATE '2025-01-01'
+GROUP BY district_id""",
+
+    "referred_patients": f"""
+SELECT f.district_id AS location_id, {Y} AS eth_year, {M} AS eth_month,
+  count(DISTINCT c.member_id) AS patients,
+  count(DISTINCT c.member_id) FILTER (WHERE c.refer_from_id IS NOT NULL) AS referred,
+  round(CAST(count(DISTINCT c.member_id) FILTER (WHERE c.refer_from_id IS NOT NULL) AS DECIMAL(20, 6)) * 100
+        / count(DISTINCT c.member_id), 2) AS pct
+FROM claims c JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL
+WHERE c.validity_to IS NULL AND c.date_to IS NOT NULL
+GROUP BY ALL""",
+
+    "medicines_per_encounter": f"""
+WITH drug_lines AS (
+  SELECT l.claim_id, count(*) AS n FROM {CURRENT_LINES} l
+  JOIN billables b ON b.catalog_id = l.catalog_id AND b.validity_to IS NULL
+  WHERE l.kind = 'item' AND b.kind = 'item' AND b.type = 'D' GROUP BY l.claim_id)
+SELECT f.district_id AS location_id, f.district_name AS location_name, {Y} AS eth_year, {M} AS eth_month,
+  count(*) AS encounters, sum(d.n) AS medicines,
+  round(CAST(sum(d.n) AS DECIMAL(20, 6)) / count(*), 2) AS avg_medicines
+FROM claims c JOIN drug_lines d ON d.claim_id = c.claim_id
+JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL
+WHERE c.validity_to IS NULL
+GROUP BY ALL""",
+
+    "claimed_totals": """
+SELECT c.claim_id, round(coalesce(sum(l.price_asked * l.qty_provided), 0), 2) AS claimed
+FROM claims c LEFT JOIN (SELECT DISTINCT ON (line_id) * FROM claim_lines WHERE legacy_id IS NULL) l
+  ON l.claim_id = c.claim_id
+WHERE c.validity_to IS NULL GROUP BY c.claim_id""",
+
+    "line_amounts": f"""
+SELECT line_id, claim_id,
+  round(coalesce(price_approved, price_adjusted, price_asked, 0) * coalesce(qty_approved, qty_provided, 0), 2)
+    AS approved,
+  round(qty_provided * coalesce(price_adjusted, price_asked, 0), 2) AS adjusted,
+  round(coalesce(price_valuated, 0), 2) AS valuated
+FROM {CURRENT_LINES}""",
+
+    "attachment_counts": """
+SELECT c.claim_id, count(a.attachment_id) AS all_rows, count(a.attachment_id) FILTER (WHERE a.validity_to IS NULL)
+  AS current
+FROM claims c LEFT JOIN claim_attachments a ON a.claim_id = c.claim_id
+WHERE c.validity_to IS NULL GROUP BY c.claim_id""",
+
+    "status_counts": """
+SELECT s.status, count(c.claim_id) AS claims
+FROM (SELECT DISTINCT unnest([2, 4, 16, 16, 99]) AS status) s
+LEFT JOIN claims c ON c.status = s.status AND c.validity_to IS NULL
+GROUP BY s.status""",
+
+    "flag_high_amounts": """
+SELECT claim_id, coalesce(claimed > 10000.00, false) AS flagged FROM claims WHERE validity_to IS NULL""",
+
+    "check_dates": """
+SELECT claim_id, CASE WHEN (date_from IS NULL AND date_to IS NULL) OR coalesce(date_claimed < date_from, false)
+  THEN 9 ELSE 0 END AS reason
+FROM claims WHERE validity_to IS NULL AND status = 2""",
+
+    "audit_links": """
+SELECT DISTINCT batch_run_id AS run_id, coalesce(legacy_id, claim_id) AS claim_id
+FROM claims WHERE batch_run_id IS NOT NULL""",
+
+    "valid_rows": """
+SELECT claim_id, uuid, status FROM claims
+WHERE validity_from <= TIMESTAMP '2023-06-30 00:00:00'
+  AND (validity_to IS NULL OR validity_to >= TIMESTAMP '2023-06-30 00:00:00')""",
+
+    "check_catalog": f"""
+SELECT l.line_id, CASE WHEN EXISTS (SELECT 1 FROM billables b WHERE b.catalog_id = l.catalog_id
+  AND b.validity_to IS NULL) THEN 0 ELSE 1 END AS reason
+FROM {CURRENT_LINES} l JOIN claims c ON c.claim_id = l.claim_id AND c.validity_to IS NULL AND c.status = 2""",
+
+    "approved_totals": f"""
+WITH l AS (
+  SELECT l.claim_id, l.kind,
+    round(qty_provided * coalesce(price_adjusted, price_asked, 0), 2) AS adjusted,
+    CASE WHEN l.status = 2 OR c.status = 1 THEN 0 ELSE
+      round(coalesce(price_approved, price_adjusted, price_asked, 0) * coalesce(qty_approved, qty_provided, 0), 2)
+    END AS approved
+  FROM {CURRENT_LINES} l JOIN claims c ON c.claim_id = l.claim_id AND c.validity_to IS NULL)
+SELECT c.claim_id, coalesce(sum(l.adjusted), 0) AS adjusted,
+  coalesce(sum(l.approved) FILTER (WHERE l.kind = 'item'), 0) AS approved_item,
+  coalesce(sum(l.approved) FILTER (WHERE l.kind = 'service'), 0) AS approved_service,
+  coalesce(sum(l.approved) FILTER (WHERE l.kind = 'lab'), 0) AS approved_lab,
+  coalesce(sum(l.approved), 0) AS approved_total
+FROM claims c LEFT JOIN l ON l.claim_id = c.claim_id WHERE c.validity_to IS NULL GROUP BY c.claim_id""",
+
+    "policy_prior_use": """
+SELECT policy_id, member_id, count(DISTINCT claim_id) AS claims,
+  sum(coalesce(ded_g, 0)) AS ded_g, sum(coalesce(ded_ip, 0)) AS ded_ip, sum(coalesce(ded_op, 0)) AS ded_op,
+  sum(coalesce(rem_g, 0)) AS rem_g, sum(coalesce(rem_ip, 0)) AS rem_ip, sum(coalesce(rem_op, 0)) AS rem_op
+FROM ledger WHERE validity_to IS NULL GROUP BY policy_id, member_id""",
+
+    "facility_approved_summary": """
+SELECT f.facility_id, count(c.claim_id) AS claims, coalesce(sum(coalesce(c.approved, 0)), 0) AS approved
+FROM (SELECT DISTINCT facility_id FROM facilities WHERE validity_to IS NULL AND level = 'H') f
+LEFT JOIN claims c ON c.facility_id = f.facility_id AND c.validity_to IS NULL AND c.status = 16
+GROUP BY f.facility_id""",
+
+    "check_max_quantity": f"""
+SELECT c.claim_id, EXISTS (
+  SELECT 1 FROM {CURRENT_LINES} l JOIN billables b ON b.catalog_id = l.catalog_id AND b.validity_to IS NULL
+  WHERE l.claim_id = c.claim_id AND b.maximum_amount IS NOT NULL AND b.maximum_amount <> 0
+    AND l.qty_provided > trunc(b.maximum_amount)) AS exceeds
+FROM claims c WHERE c.validity_to IS NULL AND c.status = 2""",
+
+    "claims_billing": f"""
+SELECT c.claim_id FROM claims c WHERE c.validity_to IS NULL
+  AND EXISTS (SELECT 1 FROM {CURRENT_LINES} l JOIN billables b ON b.catalog_id = l.catalog_id
+              AND b.validity_to IS NULL AND b.kind = 'item'
+              WHERE l.claim_id = c.claim_id AND l.kind = 'item' AND b.code IN ('I00001', 'I00002', 'I00003'))
+  AND EXISTS (SELECT 1 FROM {CURRENT_LINES} l JOIN billables b ON b.catalog_id = l.catalog_id
+              AND b.validity_to IS NULL AND b.kind = 'service'
+              WHERE l.claim_id = c.claim_id AND l.kind = 'service' AND b.code IN ('S02001'))""",
+
+    "search_attachments": """
+SELECT a.attachment_id, a.claim_id FROM claim_attachments a
+JOIN claims c ON c.claim_id = a.claim_id AND c.validity_to IS NULL AND c.status = 16
+WHERE a.validity_to IS NULL AND a.general_type = 'FILE' AND lower(a.title) LIKE '%lab%'
+  AND a.mime = 'application/pdf'""",
+
+    "batch_stats": f"""
+WITH lc AS (
+  SELECT claim_id,
+    count(*) FILTER (WHERE kind = 'item' AND status = 1) AS items_passed,
+    count(*) FILTER (WHERE kind = 'service' AND status = 1) AS services_passed,
+    count(*) FILTER (WHERE kind = 'lab' AND status = 1) AS labs_passed,
+    count(*) FILTER (WHERE kind = 'item' AND status = 2) AS items_rejected,
+    count(*) FILTER (WHERE kind = 'service' AND status = 2) AS services_rejected,
+    count(*) FILTER (WHERE kind = 'lab' AND status = 2) AS labs_rejected
+  FROM {CURRENT_LINES} GROUP BY claim_id)
+SELECT c.batch_run_id AS run_id, count(*) AS claims,
+  count(*) FILTER (WHERE c.status = 4) AS checked, count(*) FILTER (WHERE c.status = 8) AS processed,
+  count(*) FILTER (WHERE c.status = 16) AS valuated, count(*) FILTER (WHERE c.status = 1) AS rejected,
+  count(*) FILTER (WHERE c.status = 22) AS flagged,
+  coalesce(sum(items_passed), 0) AS items_passed, coalesce(sum(services_passed), 0) AS services_passed,
+  coalesce(sum(labs_passed), 0) AS labs_passed, coalesce(sum(items_rejected), 0) AS items_rejected,
+  coalesce(sum(services_rejected), 0) AS services_rejected, coalesce(sum(labs_rejected), 0) AS labs_rejected
+FROM claims c LEFT JOIN lc ON lc.claim_id = c.claim_id
+WHERE c.validity_to IS NULL AND c.batch_run_id IS NOT NULL GROUP BY c.batch_run_id""",
+
+    "check_codes": """
+WITH b AS (SELECT * FROM claims WHERE validity_to IS NULL AND status = 2)
+SELECT b.claim_id, b.code,
+  CASE WHEN b.code IS NULL OR b.code = '' THEN NULL
+       WHEN length(b.code) > 20 THEN NULL
+       WHEN EXISTS (SELECT 1 FROM claims o WHERE o.validity_to IS NULL AND o.status <> 2 AND o.code = b.code) THEN NULL
+       WHEN EXISTS (SELECT 1 FROM b b2 WHERE b2.code = b.code AND b2.claim_id < b.claim_id) THEN NULL
+       ELSE 1 END IS NOT NULL AS ok,
+  CASE WHEN b.code IS NULL OR b.code = '' THEN 'missing'
+       WHEN length(b.code) > 20 THEN 'too_long'
+       WHEN EXISTS (SELECT 1 FROM claims o WHERE o.validity_to IS NULL AND o.status <> 2 AND o.code = b.code)
+         THEN 'taken'
+       WHEN EXISTS (SELECT 1 FROM b b2 WHERE b2.code = b.code AND b2.claim_id < b.claim_id) THEN 'repeated'
+  END AS reason
+FROM b""",
+}
