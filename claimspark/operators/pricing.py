@@ -341,7 +341,7 @@ def apply_cost_sharing(lines: DataFrame, terms: DataFrame) -> DataFrame:
     ``terms`` deductible and ded_prior per (claim, policy).
     """
     q = F.coalesce(F.nullif(F.col("qty_approved"), F.lit(0)), F.col("qty_provided"))
-    gross = F.floor(q * F.col("unit_price"))
+    gross = F.floor(q * F.coalesce(F.col("unit_price"), F.lit(0)))
     lv = nz("limitation_value")
     v1 = F.when((F.col("limitation") == "F") & (lv != 0), F.least(gross, q * lv)).otherwise(gross)
     x = lines.join(terms.select("claim_id", "policy_id", "deductible", "ded_prior"), ["claim_id", "policy_id"])

@@ -131,7 +131,8 @@ def referral_report(t: ClaimTables, start: dt.date, end: dt.date, region_id: int
     listed = fac.filter(F.col("level").isin("D", "C")).select("facility_id", F.col("code").alias("facility_code"),
                                                              "district_id")
     claims = t.current_claims().filter(F.col("date_claimed").between(start, end))
-    claims = claims.join(t.small("facilities", fac.select("facility_id")), "facility_id", "left_semi")
+    if district_id or region_id:
+        claims = claims.join(t.small("facilities", fac.select("facility_id")), "facility_id", "left_semi")
     own = claims.groupBy("facility_id").agg(F.count(F.lit(1)).alias("claims"))
     home = t.current("insurees").select("member_id", F.col("facility_id").alias("home_id"))
     ref = (claims.filter(F.col("visit_type") == "R").select("member_id", "facility_id", "date_from", "date_to")

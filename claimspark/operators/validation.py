@@ -468,13 +468,24 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
     ``require_products`` also every passed line must have a product
     candidate, given by ``candidates`` as line_id, has_candidate).
     """
-    from claimspark.operators.folds import LINE_FOLD_SCHEMA, member_validation_fold
+    from claimspark.operators.folds import LINE_FOLD_SCHEMA, member_handler, run_sorted_groups
 
     if validations_disabled:
         lines = checked_lines(t, claims)
         return lines.select("claim_id", "line_id", "kind", F.lit(0).alias("reason"),
                             F.lit(None).cast("decimal(18,2)").alias("new_qty"), F.lit(True).alias("claim_ok"),
                             F.lit(True).alias("accepted"))
+    lines, rows = validation_inputs(t, claims, candidates)
+    cover = rows.groupBy("line_id").agg(F.collect_list(F.struct(
+        "line_id", "rank", "wait_fail", "limit", "used_stored", "effective", "expiry", "c", "cat_max", "cat_code",
+        "count_stored")).alias("cover"))
+    lines = lines.join(cover, "line_id", "left")
+    return run_sorted_groups(lines, ["member_id"], ["date_claimed", "claim_id", "line_id"],
+                             member_handler(require_products), LINE_FOLD_SCHEMA)
+
+
+def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame | None = None):
+    """The order-independent inputs of :func:`validate_claims`: one row per line, one per covering row."""
     categories = claim_category(t, claims)
     lines = stateless_line_checks(t, claims).join(categories, "claim_id", "left")
     covered = covering_rows(t, claims).select("line_id").distinct().withColumn("covered", F.lit(True))
@@ -487,22 +498,15 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
     lines = lines.select("member_id", "claim_id", "date_claimed", "line_id", "kind", "catalog_id", "d", "f",
                          "pre_reason", "freq_stored", "patient4", "covered", "has_candidate", "q", "category")
     rows = stateless_row_checks(t, claims, categories)
-
-    def fold(lp, rp):
-        return member_validation_fold(lp, rp, require_products)
-
-    # Fresh column ids on each side: both sides derive from the same scans.
-    lines = lines.select(*[F.col(c).alias(c) for c in lines.columns])
-    rows = rows.select(*[F.col(c).alias(c) for c in rows.columns])
-    return (lines.groupBy("member_id").cogroup(rows.groupBy("member_id"))
-            .applyInPandas(fold, LINE_FOLD_SCHEMA))
+    return lines, rows
 
 
 def batch_frequency_check(t: ClaimTables, claims: DataFrame) -> DataFrame:
     """The frequency rule over a whole batch in claim order, each member and entry on its own."""
-    from claimspark.operators.folds import FREQUENCY_FOLD_SCHEMA, frequency_fold
+    from claimspark.operators.folds import FREQUENCY_FOLD_SCHEMA, judge_frequency, run_sorted_groups
 
     lines = add_frequency_reason(t, checked_lines(t, claims)).select(
         "member_id", "catalog_id", "claim_id", "date_claimed", "line_id", "d", "f",
         (F.col("r_freq") == 5).alias("freq_stored"))
-    return lines.groupBy("member_id", "catalog_id").applyInPandas(frequency_fold, FREQUENCY_FOLD_SCHEMA)
+    return run_sorted_groups(lines, ["member_id", "catalog_id"], ["date_claimed", "claim_id", "line_id"],
+                             judge_frequency, FREQUENCY_FOLD_SCHEMA)

@@ -209,3 +209,95 @@ SELECT b.claim_id, b.code,
   END AS reason
 FROM b""",
 }
+
+BATCH_LINES = f"""(SELECT l.*, c.member_id, c.facility_id, c.date_from, c.date_to, c.date_claimed,
+  coalesce(c.date_to, c.date_from) AS d
+  FROM {CURRENT_LINES} l JOIN claims c ON c.claim_id = l.claim_id AND c.validity_to IS NULL AND c.status = 2)"""
+
+QUERIES.update({
+    "check_frequency": f"""
+SELECT b.line_id, CASE WHEN coalesce(e.frequency, 0) > 0 AND EXISTS (
+    SELECT 1 FROM claims p JOIN {CURRENT_LINES} pl ON pl.claim_id = p.claim_id
+    WHERE p.validity_to IS NULL AND p.status > 2 AND p.member_id = b.member_id AND p.claim_id <> b.claim_id
+      AND pl.status = 1 AND coalesce(pl.rejection_reason, 0) = 0 AND pl.catalog_id = b.catalog_id
+      AND coalesce(p.date_to, p.date_from) BETWEEN b.d - e.frequency AND b.d)
+  THEN 5 ELSE 0 END AS reason
+FROM {BATCH_LINES} b LEFT JOIN billables e ON e.catalog_id = b.catalog_id AND e.validity_to IS NULL""",
+
+    "check_price_list": f"""
+SELECT b.line_id, CASE WHEN EXISTS (
+    SELECT 1 FROM facilities f JOIN price_entries p
+      ON p.price_list_id = CASE WHEN b.kind = 'item' THEN f.item_price_list_id
+                                WHEN b.kind = 'service' THEN f.service_price_list_id
+                                ELSE coalesce(f.lab_price_list_id, f.service_price_list_id) END
+    WHERE f.facility_id = b.facility_id AND f.validity_to IS NULL AND p.catalog_id = b.catalog_id
+      AND p.kind = CASE WHEN b.kind = 'item' THEN 'item' ELSE 'service' END
+      AND CAST(p.validity_from AS DATE) <= b.d AND (p.validity_to IS NULL OR CAST(p.validity_to AS DATE) >= b.d))
+  THEN 0 ELSE 2 END AS reason
+FROM {BATCH_LINES} b""",
+
+    "check_care_type": f"""
+SELECT b.line_id, CASE
+  WHEN f.facility_id IS NULL OR e.catalog_id IS NULL THEN 0
+  WHEN coalesce(nullif(trim(f.care_type), ''), 'B') = 'O' AND (coalesce(b.date_to, b.date_from) <> b.date_from
+       OR e.care_type = 'I') THEN 10
+  WHEN coalesce(nullif(trim(f.care_type), ''), 'B') = 'I' AND e.care_type = 'O' THEN 10
+  ELSE 0 END AS reason
+FROM {BATCH_LINES} b
+LEFT JOIN facilities f ON f.facility_id = b.facility_id AND f.validity_to IS NULL
+LEFT JOIN billables e ON e.catalog_id = b.catalog_id AND e.validity_to IS NULL""",
+
+    "check_patient_category": f"""
+SELECT b.line_id, CASE WHEN e.patient_category = 0 OR (e.patient_category & m.mask) = m.mask THEN 0 ELSE 4 END
+  AS reason
+FROM {BATCH_LINES} b
+JOIN (SELECT member_id, dob, gender FROM insurees WHERE validity_to IS NULL) i ON i.member_id = b.member_id
+JOIN billables e ON e.catalog_id = b.catalog_id AND e.validity_to IS NULL
+CROSS JOIN LATERAL (SELECT (CASE i.gender WHEN 'M' THEN 1 WHEN 'F' THEN 2 ELSE 0 END)
+  + (CASE WHEN i.dob IS NULL OR i.dob + INTERVAL 18 YEAR <= b.d THEN 4 ELSE 8 END) AS mask) m""",
+
+    "valid_policies": """
+SELECT DISTINCT c.claim_id, ip.policy_id
+FROM claims c
+JOIN insuree_policies ip ON ip.member_id = c.member_id
+JOIN policies p ON p.policy_id = ip.policy_id
+WHERE c.validity_to IS NULL
+  AND CAST(ip.validity_from AS DATE) <= coalesce(c.date_to, c.date_from)
+  AND (ip.validity_to IS NULL OR CAST(ip.validity_to AS DATE) >= coalesce(c.date_to, c.date_from))
+  AND ip.effective_date <= coalesce(c.date_to, c.date_from) AND ip.expiry_date >= coalesce(c.date_to, c.date_from)
+  AND CAST(p.validity_from AS DATE) <= coalesce(c.date_to, c.date_from)
+  AND (p.validity_to IS NULL OR CAST(p.validity_to AS DATE) >= coalesce(c.date_to, c.date_from))
+  AND p.status IN (2, 8)
+  AND p.effective_date <= coalesce(c.date_to, c.date_from) AND p.expiry_date >= coalesce(c.date_to, c.date_from)""",
+
+    "claim_category": f"""
+WITH cand AS (
+  SELECT l.claim_id, e.category FROM {CURRENT_LINES} l
+  JOIN billables e ON e.catalog_id = l.catalog_id AND e.validity_to IS NULL
+  WHERE l.kind = 'service' AND e.category IS NOT NULL
+  UNION ALL
+  SELECT claim_id, 'H' FROM claims WHERE validity_to IS NULL AND coalesce(date_to, date_from) <> date_from)
+SELECT c.claim_id, coalesce(
+  (SELECT category FROM cand WHERE cand.claim_id = c.claim_id
+   ORDER BY list_position(['S', 'D', 'A', 'H', 'C', 'O', 'V'], category) LIMIT 1), 'V') AS category
+FROM claims c WHERE c.validity_to IS NULL""",
+
+    "flag_frequent_visits": """
+SELECT c.claim_id, count(DISTINCT k.check_in_id) AS check_ins, count(DISTINCT k.check_in_id) >= 3 AS flagged
+FROM claims c LEFT JOIN check_ins k ON k.member_id = c.member_id
+  AND k.check_in_at >= CAST(c.date_from - 30 AS TIMESTAMP)
+  AND k.check_in_at < CAST(c.date_from + 1 AS TIMESTAMP)
+WHERE c.validity_to IS NULL GROUP BY c.claim_id""",
+
+    "referral_report": """
+WITH cl AS (SELECT * FROM claims WHERE validity_to IS NULL AND date_claimed BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+SELECT f.facility_id, f.code AS facility_code, f.district_id,
+  nullif((SELECT count(*) FROM cl WHERE cl.facility_id = f.facility_id), 0) AS claims,
+  nullif((SELECT count(*) FROM cl JOIN insurees i ON i.member_id = cl.member_id AND i.validity_to IS NULL
+          WHERE cl.visit_type = 'R' AND cl.facility_id <> f.facility_id AND i.facility_id = f.facility_id
+            AND coalesce(cl.date_to, cl.date_from) = cl.date_from), 0) AS referred_op,
+  nullif((SELECT count(*) FROM cl JOIN insurees i ON i.member_id = cl.member_id AND i.validity_to IS NULL
+          WHERE cl.visit_type = 'R' AND cl.facility_id <> f.facility_id AND i.facility_id = f.facility_id
+            AND coalesce(cl.date_to, cl.date_from) <> cl.date_from), 0) AS referred_ip
+FROM facilities f WHERE f.validity_to IS NULL AND f.level IN ('D', 'C')""",
+})
