@@ -38,12 +38,14 @@ def live(lines: DataFrame) -> DataFrame:
 
 # P1 ---------------------------------------------------------------------------
 
-def product_candidates(t: ClaimTables, claims: DataFrame, lines: DataFrame) -> DataFrame:
+def product_candidates(t: ClaimTables, claims: DataFrame, lines: DataFrame,
+                       cover_rows: DataFrame | None = None) -> DataFrame:
     """Best co-insurance (C) and fixed (F) benefit per line, by visit type and age group.
 
     Highest limit wins, NULL limits last, lowest policy id on ties.
     """
-    rows = covering_rows(t, claims).join(lines.select("line_id"), "line_id", "left_semi")
+    cover_rows = cover_rows if cover_rows is not None else covering_rows(t, claims)
+    rows = cover_rows.join(lines.select("line_id"), "line_id", "left_semi")
     vt = F.col("visit_type")
     lt = (F.when(vt == "E", F.col("limitation_type_e")).when(vt == "R", F.col("limitation_type_r"))
           .otherwise(F.col("limitation_type")))
@@ -65,7 +67,8 @@ def product_candidates(t: ClaimTables, claims: DataFrame, lines: DataFrame) -> D
     return best("C").join(best("F"), "line_id", "full")
 
 
-def assign_products(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def assign_products(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None,
+                    cover_rows: DataFrame | None = None) -> DataFrame:
     """Choose per live line the covering product and policy with the better limit.
 
     With both a C and an F candidate, F wins when its amount is 0 or above
@@ -75,7 +78,7 @@ def assign_products(t: ClaimTables, claims: DataFrame, lines: DataFrame | None =
     """
     if lines is None:
         lines = live(t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi"))
-    cand = product_candidates(t, claims, lines)
+    cand = product_candidates(t, claims, lines, cover_rows)
     price = first_nonzero("price_approved", "price_adjusted", "price_asked")
     c_lim, f_lim = F.col("C.lim"), F.col("F.lim")
     f_wins = F.coalesce(

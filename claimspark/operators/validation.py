@@ -442,9 +442,10 @@ def stateless_line_checks(t: ClaimTables, claims: DataFrame) -> DataFrame:
     })
 
 
-def stateless_row_checks(t: ClaimTables, claims: DataFrame, categories: DataFrame) -> DataFrame:
+def stateless_row_checks(t: ClaimTables, claims: DataFrame, categories: DataFrame,
+                         rows: DataFrame | None = None) -> DataFrame:
     """Per covering row: waiting-period failure, count limit with stored use, category limit with stored count."""
-    rows = covering_rows(t, claims)
+    rows = rows if rows is not None else covering_rows(t, claims)
     w = F.when(F.col("adult"), F.col("waiting_period_adult")).otherwise(F.col("waiting_period_child"))
     wait_fail = ((F.coalesce(w, F.lit(0)) != 0)
                  & ((F.col("stage") == "N") | (F.col("link_effective") > F.col("policy_effective")))
@@ -459,7 +460,8 @@ def stateless_row_checks(t: ClaimTables, claims: DataFrame, categories: DataFram
 
 
 def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool = False,
-                    candidates: DataFrame | None = None, validations_disabled: bool = False) -> DataFrame:
+                    candidates: DataFrame | None = None, validations_disabled: bool = False,
+                    cover_rows: DataFrame | None = None) -> DataFrame:
     """Judge every line of the batch claims and give claim verdicts.
 
     Returns one row per line: reason (0 passed), ``new_qty`` when a count
@@ -475,7 +477,7 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
         return lines.select("claim_id", "line_id", "kind", F.lit(0).alias("reason"),
                             F.lit(None).cast("decimal(18,2)").alias("new_qty"), F.lit(True).alias("claim_ok"),
                             F.lit(True).alias("accepted"))
-    lines, rows = validation_inputs(t, claims, candidates)
+    lines, rows = validation_inputs(t, claims, candidates, cover_rows)
     cover = rows.groupBy("line_id").agg(F.collect_list(F.struct(
         "line_id", "rank", "wait_fail", "limit", "used_stored", "effective", "expiry", "c", "cat_max", "cat_code",
         "count_stored")).alias("cover"))
@@ -484,11 +486,17 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
                              member_handler(require_products), LINE_FOLD_SCHEMA)
 
 
-def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame | None = None):
-    """The order-independent inputs of :func:`validate_claims`: one row per line, one per covering row."""
+def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame | None = None,
+                      cover_rows: DataFrame | None = None):
+    """The order-independent inputs of :func:`validate_claims`: one row per line, one per covering row.
+
+    ``cover_rows`` may pass :func:`covering_rows` of the same claims when the
+    caller already computed them.
+    """
+    cover_rows = cover_rows if cover_rows is not None else covering_rows(t, claims)
     categories = claim_category(t, claims)
     lines = stateless_line_checks(t, claims).join(categories, "claim_id", "left")
-    covered = covering_rows(t, claims).select("line_id").distinct().withColumn("covered", F.lit(True))
+    covered = cover_rows.select("line_id").distinct().withColumn("covered", F.lit(True))
     lines = lines.join(covered, "line_id", "left").withColumn("covered", F.coalesce("covered", F.lit(False)))
     if candidates is not None:
         lines = lines.join(candidates.select("line_id", "has_candidate"), "line_id", "left")
@@ -497,7 +505,7 @@ def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame |
     lines = lines.withColumn("has_candidate", F.coalesce("has_candidate", F.lit(False)))
     lines = lines.select("member_id", "claim_id", "date_claimed", "line_id", "kind", "catalog_id", "d", "f",
                          "pre_reason", "freq_stored", "patient4", "covered", "has_candidate", "q", "category")
-    rows = stateless_row_checks(t, claims, categories)
+    rows = stateless_row_checks(t, claims, categories, cover_rows)
     return lines, rows
 
 
