@@ -284,7 +284,7 @@ def prior_live_lines(t: ClaimTables) -> DataFrame:
     return lines.select("claim_id", "catalog_id", "qty_approved", "qty_provided").join(pc, "claim_id")
 
 
-def frequency_hits(lines: DataFrame, priors: DataFrame) -> DataFrame:
+def frequency_hits(lines: DataFrame, priors: DataFrame, frequencies: DataFrame | None = None) -> DataFrame:
     """Lines whose member had the same entry on a prior claim with target date in [d - f, d].
 
     ``lines`` has line_id, member_id, catalog_id, d and f (> 0); ``priors``
@@ -293,7 +293,7 @@ def frequency_hits(lines: DataFrame, priors: DataFrame) -> DataFrame:
     before (latest prior date >= d - f). Each line meets at most two
     aggregated rows.
     """
-    fs = lines.select("catalog_id", "f").distinct()
+    fs = frequencies if frequencies is not None else lines.select("catalog_id", "f").distinct()
     day = F.unix_date(F.col("d"))
     buckets = (
         priors.join(fs, "catalog_id")
@@ -319,7 +319,12 @@ def add_frequency_reason(t: ClaimTables, lines: DataFrame, out: str = "r_freq")
     ent = _current_entries(t).select("catalog_id", F.col("frequency").alias("f"))
     withf = lines.join(ent, "catalog_id", "left")
     active = withf.filter(F.coalesce("f", F.lit(0)) > 0)
-    hits = frequency_hits(active, prior_live_lines(t)).withColumn("_freq_hit", F.lit(True))
+    # Entry frequencies come from the catalogue (a small, size-checked table):
+    # broadcasting them keeps earlier lines from being shuffled by entry, where
+    # one common entry would make a hot partition.
+    freqs = t.small("billables", t.current("billables").filter(F.coalesce("frequency", F.lit(0)) > 0)
+                    .select("catalog_id", F.col("frequency").alias("f")))
+    hits = frequency_hits(active, prior_live_lines(t), freqs).withColumn("_freq_hit", F.lit(True))
     return (withf.join(hits, "line_id", "left")
             .withColumn(out, F.when(F.col("_freq_hit"), 5).otherwise(0)).drop("_freq_hit"))
 
