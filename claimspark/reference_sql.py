@@ -301,3 +301,218 @@ SELECT f.facility_id, f.code AS facility_code, f.district_id,
             AND coalesce(cl.date_to, cl.date_from) <> cl.date_from), 0) AS referred_ip
 FROM facilities f WHERE f.validity_to IS NULL AND f.level IN ('D', 'C')""",
 })
+
+# Covering benefit rows of the entered claims' lines, written out in full.
+_COVER = f"""
+WITH bl AS {BATCH_LINES},
+ins AS (SELECT member_id, dob FROM insurees WHERE validity_to IS NULL),
+vp AS (
+  SELECT c.claim_id, ip.policy_id,
+    arg_min(ip.effective_date, ip.insuree_policy_id) AS link_effective,
+    arg_min(ip.expiry_date, ip.insuree_policy_id) AS link_expiry,
+    any_value(p.effective_date) AS policy_effective, any_value(p.expiry_date) AS policy_expiry,
+    any_value(p.product_id) AS product_id, any_value(p.stage) AS stage, any_value(p.start_date) AS start_date
+  FROM claims c
+  JOIN insuree_policies ip ON ip.member_id = c.member_id
+  JOIN policies p ON p.policy_id = ip.policy_id
+  WHERE c.validity_to IS NULL AND c.status = 2
+    AND CAST(ip.validity_from AS DATE) <= coalesce(c.date_to, c.date_from)
+    AND (ip.validity_to IS NULL OR CAST(ip.validity_to AS DATE) >= coalesce(c.date_to, c.date_from))
+    AND ip.effective_date <= coalesce(c.date_to, c.date_from) AND ip.expiry_date >= coalesce(c.date_to, c.date_from)
+    AND CAST(p.validity_from AS DATE) <= coalesce(c.date_to, c.date_from)
+    AND (p.validity_to IS NULL OR CAST(p.validity_to AS DATE) >= coalesce(c.date_to, c.date_from))
+    AND p.status IN (2, 8)
+    AND p.effective_date <= coalesce(c.date_to, c.date_from) AND p.expiry_date >= coalesce(c.date_to, c.date_from)
+  GROUP BY c.claim_id, ip.policy_id),
+ben AS (SELECT pr.product_id, unnest(pr.benefits, recursive := true) FROM products pr WHERE pr.validity_to IS NULL),
+cover AS (
+  SELECT bl.line_id, bl.claim_id, bl.member_id, bl.kind, bl.catalog_id, bl.d,
+    coalesce(bl.qty_approved, bl.qty_provided) AS q,
+    (ins.dob IS NULL OR ins.dob + INTERVAL 18 YEAR <= bl.d) AS adult,
+    vp.policy_id, vp.product_id, vp.stage, vp.start_date, vp.link_effective, vp.policy_effective,
+    greatest(vp.policy_effective, vp.link_effective) AS effective, least(vp.policy_expiry, vp.link_expiry) AS expiry,
+    ben.*
+  FROM bl LEFT JOIN ins ON ins.member_id = bl.member_id
+  JOIN vp ON vp.claim_id = bl.claim_id
+  JOIN ben ON ben.product_id = vp.product_id AND ben.catalog_id = bl.catalog_id
+    AND ben.kind = CASE WHEN bl.kind = 'item' THEN 'item' ELSE 'service' END AND ben.validity_to IS NULL),
+prior_lines AS (
+  SELECT p.member_id, coalesce(p.date_to, p.date_from) AS pd, pl.catalog_id,
+    coalesce(pl.qty_approved, pl.qty_provided) AS pq
+  FROM claims p JOIN {CURRENT_LINES} pl ON pl.claim_id = p.claim_id
+  WHERE p.validity_to IS NULL AND p.status > 2 AND pl.status = 1 AND coalesce(pl.rejection_reason, 0) = 0)
+"""
+
+QUERIES.update({
+    "check_waiting_period": _COVER + """
+SELECT line_id, max(CASE WHEN coalesce(CASE WHEN adult THEN waiting_period_adult ELSE waiting_period_child END, 0) <> 0
+  AND (stage = 'N' OR link_effective > policy_effective)
+  AND d < link_effective + to_months(CASE WHEN adult THEN waiting_period_adult ELSE waiting_period_child END)
+  THEN 17 ELSE 0 END) AS reason
+FROM cover GROUP BY line_id""",
+
+    "check_quantity_limit": _COVER + """,
+rows AS (
+  SELECT c.line_id, CASE WHEN c.adult THEN c.limit_no_adult ELSE c.limit_no_child END AS lim, c.q,
+    coalesce((SELECT sum(pq) FROM prior_lines pl WHERE pl.member_id = c.member_id AND pl.catalog_id = c.catalog_id
+              AND pl.pd BETWEEN c.effective AND c.expiry), 0) AS used
+  FROM cover c),
+judged AS (
+  SELECT line_id,
+    lim IS NOT NULL AND lim >= 0 AND used + q > lim AND lim - used <= 0 AS fail,
+    CASE WHEN lim IS NOT NULL AND lim >= 0 AND used + q > lim AND lim - used > 0 THEN lim - used END AS cut
+  FROM rows)
+SELECT line_id, CASE WHEN bool_or(fail) THEN 16 ELSE 0 END AS reason,
+  CASE WHEN bool_or(fail) THEN NULL ELSE CAST(min(cut) AS DECIMAL(18, 2)) END AS new_qty
+FROM judged GROUP BY line_id""",
+
+    "check_category_limit": _COVER + """,
+cat AS (""" + QUERIES["claim_category"] + """),
+rows AS (
+  SELECT c.line_id, k.category AS cc, pr.max_no_hospitalization, pr.max_no_visits, pr.max_no_consultation,
+    pr.max_no_surgery, pr.max_no_delivery, pr.max_no_antenatal, c.member_id, c.effective, c.expiry
+  FROM cover c JOIN cat k ON k.claim_id = c.claim_id
+  LEFT JOIN products pr ON pr.product_id = c.product_id AND pr.validity_to IS NULL
+  WHERE c.kind = 'service'),
+limits AS (
+  SELECT *, CASE cc WHEN 'H' THEN max_no_hospitalization WHEN 'V' THEN max_no_visits WHEN 'C' THEN max_no_consultation
+      WHEN 'S' THEN max_no_surgery WHEN 'D' THEN max_no_delivery WHEN 'A' THEN max_no_antenatal END AS mx,
+    CASE cc WHEN 'H' THEN 11 WHEN 'V' THEN 12 WHEN 'C' THEN 13 WHEN 'S' THEN 14 WHEN 'D' THEN 15 WHEN 'A' THEN 19 END
+      AS code,
+    (SELECT count(*) FROM claims p WHERE p.validity_to IS NULL AND p.status > 2 AND p.member_id = rows.member_id
+       AND coalesce(p.category, 'V') = rows.cc
+       AND coalesce(p.date_to, p.date_from) BETWEEN rows.effective AND rows.expiry) AS n
+  FROM rows)
+SELECT line_id, max(CASE WHEN code IS NOT NULL AND mx IS NOT NULL AND mx >= 0 AND n > 0 AND n >= mx THEN code ELSE 0 END)
+  AS reason
+FROM limits GROUP BY line_id""",
+})
+
+QUERIES.update({
+    "covering_benefits": _COVER + """,
+ranked AS (
+  SELECT line_id, policy_id, product_id, benefit_id, effective, expiry, stage,
+    CAST(row_number() OVER (PARTITION BY line_id ORDER BY start_date + to_months(coalesce(
+      CASE WHEN adult THEN waiting_period_adult ELSE waiting_period_child END, 0)), policy_id) AS INTEGER) AS rank,
+    0 AS reason
+  FROM cover)
+SELECT * FROM ranked
+UNION ALL
+SELECT line_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 3 FROM bl WHERE line_id NOT IN (SELECT line_id FROM ranked)""",
+
+    "claim_products": _COVER + """
+SELECT DISTINCT claim_id, product_id FROM (
+  SELECT claim_id, product_id FROM bl WHERE product_id IS NOT NULL
+  UNION ALL SELECT claim_id, product_id FROM cover)""",
+
+    "check_member": """
+WITH b AS (SELECT * FROM claims WHERE validity_to IS NULL AND status = 2),
+pol AS (""" + QUERIES["valid_policies"] + """),
+e AS (
+  SELECT b.claim_id, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM insurees i WHERE i.member_id = b.member_id AND i.validity_to IS NULL) THEN 7
+    WHEN NOT EXISTS (SELECT 1 FROM pol WHERE pol.claim_id = b.claim_id)
+     AND NOT EXISTS (SELECT 1 FROM insuree_policies l WHERE l.member_id = b.member_id AND l.validity_to IS NULL
+                     AND l.effective_date <= b.date_from AND l.expiry_date >= coalesce(b.date_to, b.date_from)) THEN 21
+    ELSE 0 END AS error
+  FROM b)
+SELECT claim_id, error, CASE WHEN error IN (7, 21) THEN 7 ELSE 0 END AS line_reason FROM e""",
+
+    "entry_amounts": f"""
+SELECT c.claim_id, round(coalesce(sum(
+  CASE WHEN l.kind IN ('service', 'lab') AND coalesce(e.manual_price, false) THEN CAST(e.price AS DECIMAL(38, 4))
+       WHEN len(coalesce(l.components, [])) > 0 THEN
+         (SELECT CAST(coalesce(sum(coalesce(CAST(x.qty_provided AS DECIMAL(18, 2)) * x.price_asked, 0)), 0)
+                 AS DECIMAL(38, 4)) FROM unnest(l.components) AS t(x))
+       ELSE CAST(coalesce(coalesce(nullif(l.price_approved, 0), nullif(l.price_adjusted, 0), nullif(l.price_asked, 0)), 0)
+          * coalesce(coalesce(nullif(l.qty_approved, 0), nullif(l.qty_provided, 0)), 0) AS DECIMAL(38, 4)) END),
+  0), 2) AS claimed
+FROM claims c LEFT JOIN {CURRENT_LINES} l ON l.claim_id = c.claim_id
+LEFT JOIN billables e ON e.catalog_id = l.catalog_id AND e.validity_to IS NULL
+WHERE c.validity_to IS NULL AND c.status = 2 GROUP BY c.claim_id""",
+
+    "as_of_join": """
+WITH c AS (SELECT claim_id, facility_id, date_from AS d FROM claims WHERE validity_to IS NULL),
+cand AS (
+  SELECT c.claim_id, f.facility_id AS vid, f.level,
+    CASE WHEN f.validity_to IS NOT NULL AND CAST(f.validity_from AS DATE) <= c.d AND c.d <= CAST(f.validity_to AS DATE)
+         THEN 0 WHEN f.validity_to IS NULL AND CAST(f.validity_from AS DATE) <= c.d THEN 1 END AS prio
+  FROM c JOIN facilities f ON f.facility_id = c.facility_id OR f.legacy_id = c.facility_id),
+best AS (SELECT claim_id, arg_min(vid, (prio, vid)) AS version_id, arg_min(level, (prio, vid)) AS level
+         FROM cand WHERE prio IS NOT NULL GROUP BY claim_id)
+SELECT c.claim_id, best.version_id, best.level FROM c LEFT JOIN best USING (claim_id)""",
+
+    "diagnosis_outliers": """
+WITH a AS (SELECT icd_id, avg(approved) AS avg_approved, sum(approved) AS s, count(approved) AS n FROM claims
+           WHERE validity_to IS NULL AND date_claimed > DATE '2024-01-01' GROUP BY icd_id HAVING count(approved) > 0)
+SELECT c.claim_id, c.icd_id, c.claimed, CAST(a.s AS DOUBLE) / a.n AS avg_approved
+FROM claims c JOIN a USING (icd_id)
+WHERE c.validity_to IS NULL AND c.claimed IS NOT NULL AND c.claimed * a.n * 100 > 150 * a.s""",
+
+    "claim_details": f"""
+SELECT c.claim_id, c.uuid, i.number AS member_number,
+  CASE WHEN i.member_id IS NOT NULL THEN concat_ws(' ', i.other_names, i.last_name) END AS member_name,
+  f.code AS facility_code, f.name AS facility_name,
+  (SELECT count(*) FROM {CURRENT_LINES} l WHERE l.claim_id = c.claim_id) AS lines,
+  (SELECT count(*) FROM claim_attachments a WHERE a.claim_id = c.claim_id AND a.validity_to IS NULL) AS attachments
+FROM claims c
+LEFT JOIN insurees i ON i.member_id = c.member_id AND i.validity_to IS NULL
+LEFT JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL
+WHERE c.validity_to IS NULL""",
+
+    "page_claims": """
+WITH r AS (SELECT claim_id, row_number() OVER (ORDER BY claimed DESC NULLS LAST, date_from ASC NULLS LAST, claim_id)
+                  AS position, count(*) OVER () AS total FROM claims WHERE validity_to IS NULL)
+SELECT claim_id, position, total FROM r WHERE position BETWEEN 201 AND 300""",
+
+    "visible_statuses": """
+SELECT claim_id, status FROM claims WHERE validity_to IS NULL AND status IN (2, 4, 16)""",
+
+    "claims_by_attachment": """
+SELECT c.claim_id, EXISTS (SELECT 1 FROM claim_attachments a WHERE a.claim_id = c.claim_id AND a.validity_to IS NULL)
+  AS has_attachments
+FROM claims c WHERE c.validity_to IS NULL""",
+
+    "remunerate_by_ratio": f"""
+SELECT l.line_id, round(0.9 * round(coalesce(l.price_approved, l.price_adjusted, l.price_asked, 0)
+  * coalesce(l.qty_approved, l.qty_provided, 0), 2), 2) AS remunerated_amount
+FROM {CURRENT_LINES} l JOIN claims c ON c.claim_id = l.claim_id AND c.validity_to IS NULL AND c.status = 16
+WHERE coalesce(l.rejection_reason, 0) = 0""",
+
+    "roll_up_totals": f"""
+SELECT c.claim_id, round(coalesce(sum(coalesce(l.price_valuated, 0)), 0), 2) AS valuated, 16 AS status
+FROM claims c LEFT JOIN (SELECT * FROM {CURRENT_LINES} WHERE coalesce(rejection_reason, 0) = 0) l
+  ON l.claim_id = c.claim_id
+WHERE c.validity_to IS NULL AND c.status = 8 GROUP BY c.claim_id""",
+
+    "member_utilization": f"""
+WITH m AS (SELECT member_id, family_id, family_location_id AS location_id FROM insurees
+           WHERE validity_to IS NULL AND status = 'AC'),
+v AS (SELECT m.location_id, {Y} AS eth_year, {M} AS eth_month, count(DISTINCT c.member_id) AS visited
+      FROM claims c JOIN m ON m.member_id = c.member_id WHERE c.validity_to IS NULL GROUP BY ALL),
+a AS (SELECT location_id, count(DISTINCT member_id) AS active FROM m
+      WHERE family_id IN (SELECT family_id FROM policies WHERE validity_to IS NULL AND status = 2) GROUP BY ALL)
+SELECT v.location_id, v.eth_year, v.eth_month, v.visited, a.active,
+  round(CAST(v.visited AS DECIMAL(20, 6)) * 100 / a.active, 2) AS pct
+FROM v JOIN a USING (location_id)""",
+
+    "top_billables": f"""
+SELECT f.district_id AS location_id, f.district_name AS location_name, {Y} AS eth_year, {M} AS eth_month,
+  l.kind, l.catalog_id, e.name, count(*) AS frequency, sum(l.qty_provided) AS total_quantity,
+  sum(l.price_asked) AS total_price, sum(l.qty_provided * l.price_asked) AS total_cost
+FROM claims c JOIN {CURRENT_LINES} l ON l.claim_id = c.claim_id
+JOIN billables e ON e.catalog_id = l.catalog_id AND e.validity_to IS NULL
+JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL
+WHERE c.validity_to IS NULL AND l.kind IN ('item', 'service')
+GROUP BY ALL
+ORDER BY location_name, total_cost DESC, location_id, kind, catalog_id, eth_year, eth_month
+LIMIT 10""",
+
+    "check_restores": """
+SELECT c.claim_id, c.restore_id,
+  EXISTS (SELECT 1 FROM claims s WHERE s.claim_id = c.restore_id AND s.validity_to IS NULL AND s.status = 1) AS ok,
+  CASE WHEN EXISTS (SELECT 1 FROM claims s WHERE s.claim_id = c.restore_id AND s.validity_to IS NULL
+                    AND s.status = 1) THEN NULL ELSE 'source' END AS reason,
+  (SELECT count(*) FROM claims o WHERE o.validity_to IS NULL AND o.restore_id = c.restore_id) AS restores
+FROM claims c WHERE c.validity_to IS NULL AND c.restore_id IS NOT NULL""",
+})
