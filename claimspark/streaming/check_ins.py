@@ -33,21 +33,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    day = F.to_date("check_in_at")
+    return df.withColumns({"day": day, "month": F.date_format(day, "yyyy-MM")})
+
+
 def _new_events(batch: DataFrame, events_path: str) -> DataFrame:
+    """The batch's check-ins not stored yet. A repeated delivery has the same time, hence the
+    same month partition, so only the months the batch touches are read."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["check_in_id"]).withColumn("day", F.to_date("check_in_at"))
+    fresh = _with_day(batch.dropDuplicates(["check_in_id"]))
     if _exists(spark, events_path):
-        stored = spark.read.parquet(events_path).select("check_in_id")
-        fresh = fresh.join(stored, "check_in_id", "left_anti")
+        months = [r.month for r in fresh.select("month").distinct().collect()]
+        stored = spark.read.parquet(events_path).filter(F.col("month").isin(months)).select("check_in_id", "month")
+        fresh = fresh.join(stored, ["check_in_id", "month"], "left_anti")
     return fresh
 
 
 def store_events(batch: DataFrame, batch_id: int, events_path: str) -> DataFrame:
-    """Append the batch's unseen check-ins to the event table; return the batch's rows (deduplicated)."""
-    spark = batch.sparkSession
+    """Append the batch's unseen check-ins to the event table (partitioned by month);
+    return the batch's rows, de-duplicated."""
     fresh = _new_events(batch, events_path)
-    fresh.write.mode("append").parquet(events_path)
-    return batch.dropDuplicates(["check_in_id"]).withColumn("day", F.to_date("check_in_at"))
+    fresh.write.mode("append").partitionBy("month").parquet(events_path)
+    return _with_day(batch.dropDuplicates(["check_in_id"]))
 
 
 def _latest(deltas: DataFrame, key: list[str]) -> DataFrame:
@@ -62,8 +70,10 @@ def visit_counts_batch(out: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = store_events(batch, batch_id, events).select("facility_id", "day").distinct()
-        stored = spark.read.parquet(events)
+        rows = store_events(batch, batch_id, events)
+        touched = rows.select("facility_id", "day").distinct()
+        months = [r.month for r in rows.select("month").distinct().collect()]
+        stored = spark.read.parquet(events).filter(F.col("month").isin(months))
         keys = touched.select(F.coalesce("facility_id", F.lit(-1)).alias("_f"), "day").distinct()
         counts = (stored.join(touched.select("day").distinct(), "day", "left_semi")
                   .withColumn("_f", F.coalesce("facility_id", F.lit(-1)))

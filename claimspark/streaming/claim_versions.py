@@ -21,6 +21,9 @@ from claimspark.schemas import TABLE_DDL
 from claimspark.streaming.check_ins import _exists
 
 
+BUCKETS = 64
+
+
 def claim_stream(spark: SparkSession, source: str) -> DataFrame:
     return spark.readStream.schema(TABLE_DDL["claims"]).option("maxFilesPerTrigger", 1).parquet(source)
 
@@ -41,12 +44,18 @@ def merge_batch(out: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["claim_id"])
+        # All versions of a claim share its uuid, so they share a bucket: a batch
+        # reads back only the buckets it touches.
+        keyed = batch.dropDuplicates(["claim_id"]).withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.lit(BUCKETS)))
+        buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+        fresh = keyed
         if _exists(spark, stored_path):
-            fresh = fresh.join(spark.read.parquet(stored_path).select("claim_id"), "claim_id", "left_anti")
-        fresh.write.mode("append").parquet(stored_path)
+            stored = spark.read.parquet(stored_path).filter(F.col("bucket").isin(buckets))
+            fresh = keyed.join(stored.select("claim_id", "bucket"), ["claim_id", "bucket"], "left_anti")
+        fresh.write.mode("append").partitionBy("bucket").parquet(stored_path)
         touched = batch.select("uuid").distinct()
-        rows = merge_rows(spark.read.parquet(stored_path).join(touched, "uuid", "left_semi"))
+        stored = spark.read.parquet(stored_path).filter(F.col("bucket").isin(buckets))
+        rows = merge_rows(stored.join(touched, "uuid", "left_semi"))
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(deltas, f"batch-{batch_id:010d}"))
 
