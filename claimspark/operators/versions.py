@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.functions.ranking import global_position
+
 
 def valid_rows(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Rows valid at moment ``at``; with no moment, the current rows."""
@@ -58,39 +60,35 @@ def as_of_join(facts: DataFrame, fact_key: str, fact_date: str | F.Column, versi
 
 def new_ids(df: DataFrame, id_col: str, table: DataFrame, table_id: str | None = None,
             out: str = "new_id") -> DataFrame:
-    """Give each row of ``df`` an id unused in ``table``.
+    """Give each row of ``df`` an id unused in ``table``: ``max(table ids) + rank``.
 
-    The id is ``max(table ids) + (id - min(table ids) + 1)``: distinct for
-    distinct source ids and above every existing id, computed from one global
-    aggregate instead of a global ranking.
+    Ranks 1..n follow ``id_col`` and come from a distributed ranking (range
+    partitions plus per-partition offsets), so ids stay dense however often
+    history is written, and no single task ranks every row.
     """
     table_id = table_id or id_col
-    bounds = table.agg(F.max(table_id).alias("_hi"), F.min(table_id).alias("_lo")).withColumn("_one", F.lit(1))
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(bounds), "_one")
-        .withColumn(out, F.col("_hi") + F.col(id_col) - F.col("_lo") + F.lit(1))
-        .drop("_one", "_hi", "_lo")
-    )
+    hi = table.agg(F.coalesce(F.max(table_id), F.lit(0)).alias("_hi")).withColumn("_one", F.lit(1))
+    ranked = global_position(df, [F.col(id_col).asc()], out="_rank")
+    return (ranked.withColumn("_one", F.lit(1)).join(F.broadcast(hi), "_one")
+            .withColumn(out, F.col("_hi") + F.col("_rank")).drop("_one", "_hi", "_rank"))
 
 
-def fresh_ids(rows: DataFrame, table: DataFrame, id_col: str, claims: DataFrame,
+def fresh_ids(rows: DataFrame, table: DataFrame, id_col: str, claims: DataFrame | None = None,
               group: str = "claim_id") -> DataFrame:
-    """Ids for new rows of ``table``: above every existing id, unique per (claim, rank in claim).
+    """Ids for new rows of ``table``: ``max(table ids) + rank``, ranked by (claim, row contents).
 
-    ``id = max(table ids) + (claim_id - min(claim ids)) x width + rank``,
-    where width is the largest number of new rows of one claim. Ranks are
-    taken within each claim (a small group), so no global ordering is needed.
+    The ranking is distributed (see :func:`new_ids`). ``claims`` is kept for
+    callers that pass it and is not needed.
     """
-    w = Window.partitionBy(group).orderBy(*[c for c in rows.columns if c != id_col][:1] or [group])
-    ranked = rows.withColumn("_k", F.row_number().over(w))
+    order = [F.col(group).asc()] + [F.col(c).asc_nulls_first() for c in rows.columns
+                                    if c not in (id_col, group) and not c.startswith("_")
+                                    and dict(rows.dtypes)[c].split("<")[0] not in ("array", "struct", "map",
+                                                                                  "binary")]
     hi = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_hi")).withColumn("_one", F.lit(1))
-    lo = claims.agg(F.min(group).alias("_lo")).withColumn("_one", F.lit(1))
-    width = ranked.agg(F.coalesce(F.max("_k"), F.lit(1)).alias("_w")).withColumn("_one", F.lit(1))
-    return (ranked.withColumn("_one", F.lit(1)).join(F.broadcast(hi), "_one").join(F.broadcast(lo), "_one")
-            .join(F.broadcast(width), "_one")
-            .withColumn(id_col, F.col("_hi") + (F.col(group) - F.col("_lo")) * F.col("_w") + F.col("_k"))
-            .drop("_one", "_hi", "_lo", "_w", "_k"))
+    base = rows.drop(id_col) if id_col in rows.columns else rows
+    ranked = global_position(base, order, out="_rank")
+    return (ranked.withColumn("_one", F.lit(1)).join(F.broadcast(hi), "_one")
+            .withColumn(id_col, F.col("_hi") + F.col("_rank")).drop("_one", "_hi", "_rank"))
 
 
 def snapshot_history(claims: DataFrame, lines: DataFrame, selection: DataFrame, now: dt.datetime):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions.columns import round_money
-from claimspark.operators.versions import fresh_ids
+from claimspark.operators.versions import fresh_ids, new_ids
 from claimspark.sources.tables import ClaimTables
 
 DATE_FORMAT = "dd/MM/yyyy"
@@ -153,10 +153,7 @@ def imported_rows(t: ClaimTables, checked: DataFrame, resolved: DataFrame, now:
     """New entered claims (status 2) and their lines (status 1) for the accepted documents."""
     ts = F.lit(now).cast("timestamp_ntz")
     ok = checked.filter(F.col("error") == 0)
-    bounds = t.claims.agg(F.max("claim_id").alias("_hi")).withColumn("_one", F.lit(1))
-    heads = (ok.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
-             .withColumn("claim_id", F.col("_hi") + F.col("_doc") + F.lit(1))
-             .drop("_one", "_hi"))
+    heads = new_ids(ok, "_doc", t.claims, "claim_id", out="claim_id")
     claims = heads.select(
         *[F.col(c) if c in heads.columns else F.lit(None).cast(tp).alias(c) for c, tp in t.claims.dtypes])
     claims = claims.withColumns({"uuid": F.md5(F.concat(F.lit("claim:"), F.col("code"))),
