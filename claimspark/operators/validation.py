@@ -475,7 +475,9 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
     ``require_products`` also every passed line must have a product
     candidate, given by ``candidates`` as line_id, has_candidate).
     """
-    from claimspark.operators.folds import LINE_FOLD_SCHEMA, member_handler, run_sorted_groups
+    from functools import partial
+
+    from claimspark.operators.folds import LINE_FOLD_SCHEMA, MemberJudge, member_fold_step, run_sorted_folds
 
     if validations_disabled:
         lines = checked_lines(t, claims)
@@ -487,8 +489,8 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
         "line_id", "rank", "wait_fail", "limit", "used_stored", "effective", "expiry", "c", "cat_max", "cat_code",
         "count_stored")).alias("cover"))
     lines = lines.join(cover, "line_id", "left")
-    return run_sorted_groups(lines, ["member_id"], ["date_claimed", "claim_id", "line_id"],
-                             member_handler(require_products), LINE_FOLD_SCHEMA)
+    return run_sorted_folds(lines, ["member_id"], "claim_id", ["date_claimed", "claim_id", "line_id"],
+                            partial(MemberJudge, require_products), member_fold_step, LINE_FOLD_SCHEMA)
 
 
 def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame | None = None,
@@ -516,10 +518,10 @@ def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame |
 
 def batch_frequency_check(t: ClaimTables, claims: DataFrame) -> DataFrame:
     """The frequency rule over a whole batch in claim order, each member and entry on its own."""
-    from claimspark.operators.folds import FREQUENCY_FOLD_SCHEMA, judge_frequency, run_sorted_groups
+    from claimspark.operators.folds import FREQUENCY_FOLD_SCHEMA, FrequencyJudge, frequency_fold_step, run_sorted_folds
 
     lines = add_frequency_reason(t, checked_lines(t, claims)).select(
         "member_id", "catalog_id", "claim_id", "date_claimed", "line_id", "d", "f",
         (F.col("r_freq") == 5).alias("freq_stored"))
-    return run_sorted_groups(lines, ["member_id", "catalog_id"], ["date_claimed", "claim_id", "line_id"],
-                             judge_frequency, FREQUENCY_FOLD_SCHEMA)
+    return run_sorted_folds(lines, ["member_id", "catalog_id"], "claim_id", ["date_claimed", "claim_id", "line_id"],
+                            FrequencyJudge, frequency_fold_step, FREQUENCY_FOLD_SCHEMA)

@@ -9,8 +9,8 @@ from claimspark.config import CATEGORY_CEILINGS
 from claimspark.functions.columns import nz, round_money
 from claimspark.operators import pricing as P
 from claimspark.operators.validation import claim_category
-from claimspark.operators.folds import run_sorted_groups
-from claimspark.operators.valuation import FOLD_SCHEMA, value_policy
+from claimspark.operators.folds import run_sorted_folds
+from claimspark.operators.valuation import FOLD_SCHEMA, PolicyValuer, policy_fold_step
 from claimspark.session import materialize
 from claimspark.sources.tables import ClaimTables
 
@@ -68,8 +68,8 @@ def value_in_order(t: ClaimTables, claims: DataFrame, lines: DataFrame | None =
                  "price_origin", "deductible", "ded_prior", "ded_group", "ded_scope", "ceiling",
                  "ceiling_prior", "ceiling_group", "ceiling_scope", "hospital_visit",
                  nz("category_cap").alias("category_cap"))
-    valued = run_sorted_groups(x, ["policy_id"], ["date_claimed", "claim_id", "kind_order", "line_id"],
-                               value_policy, FOLD_SCHEMA)
+    valued = run_sorted_folds(x, ["policy_id"], "claim_id", ["date_claimed", "claim_id", "kind_order", "line_id"],
+                              PolicyValuer, policy_fold_step, FOLD_SCHEMA)
     out = valued.join(terms.select("claim_id", "policy_id", "member_id", "hospital_visit", "ceiling"),
                        ["claim_id", "policy_id"]).join(caps.select("claim_id", "policy_id", "category"),
                                                        ["claim_id", "policy_id"], "left")
