@@ -23,3 +23,30 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position", p
         "_offset", F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
     return (local.join(F.broadcast(offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))), "_part")
             .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop("_part", "_local", "_offset"))
+
+
+def group_position(df: DataFrame, groups: list[str], order: list[Column], out: str = "position",
+                   partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` within each group, without putting a group in one task.
+
+    The same scheme as :func:`global_position`, per group: rows are
+    range-partitioned on (groups, order), so a large group spreads over
+    several ranges; each range numbers its rows per group, and is shifted by
+    the group's row count in earlier ranges. The offsets come from a table
+    with one row per (range, group) that meets the rows by an equi-join.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in groups]
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)))
+    sizes = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", *groups, F.coalesce(F.sum("_size").over(
+        Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in ["_part", *groups]], "_offset")
+    # Null-safe keys: rows of a NULL group are numbered like any other group.
+    on = [local[c].eqNullSafe(offsets[f"_o{c}"]) for c in ["_part", *groups]]
+    return (local.join(offsets, on)
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint"))
+            .drop("_part", "_local", "_offset", *[f"_o{c}" for c in ["_part", *groups]]))

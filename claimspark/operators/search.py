@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimspark.functions.ranking import group_position
 from claimspark.operators.versions import as_of_join
 from claimspark.sources.tables import ClaimTables
 
@@ -314,8 +315,8 @@ def same_diagnosis_claims(t: ClaimTables, probes: DataFrame) -> DataFrame:
     """For each (member number, diagnosis) probe, the member's claims with that diagnosis in date order.
 
     ``rank`` counts from 1 by date claimed then id; ``is_latest`` marks the
-    last. The latest rank comes from a per-probe count, so no probe group is
-    buffered whole.
+    last. Ranks come from range partitions and the latest rank from a
+    per-probe count, so no probe group is buffered whole in one task.
     """
     numbers = t.current("insurees").select("member_id", "number")
     hits = (
@@ -323,8 +324,7 @@ def same_diagnosis_claims(t: ClaimTables, probes: DataFrame) -> DataFrame:
         .join(numbers, "member_id")
         .join(probes.select("number", "icd_id").distinct(), ["number", "icd_id"], "left_semi")
     )
-    w = Window.partitionBy("number", "icd_id").orderBy("date_claimed", "claim_id")
-    ranked = hits.withColumn("rank", F.row_number().over(w))
+    ranked = group_position(hits, ["number", "icd_id"], [F.col("date_claimed"), F.col("claim_id")], "rank")
     last = hits.groupBy("number", "icd_id").agg(F.count(F.lit(1)).alias("_n"))
     return ranked.join(last, ["number", "icd_id"]).select(
         "number", "icd_id", "claim_id", F.col("rank").cast("int").alias("rank"),

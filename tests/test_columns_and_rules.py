@@ -4,10 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimspark.functions.columns import eth_month, eth_year, take
-from claimspark.functions.ranking import global_position
+from claimspark.functions.ranking import global_position, group_position
 from claimspark.operators import search as Q
 from claimspark.operators import workflow as W
 
@@ -80,6 +81,17 @@ def test_global_position_matches_a_sort(spark):
     assert got == expected
 
 
+def test_group_position_matches_a_window_with_a_hot_group(spark):
+    # Group 0 holds most rows, so it spans several range partitions; a null group and null order values too.
+    rows = [(i, 0 if i % 4 else (None if i % 9 == 0 else i % 3 + 1), None if i % 11 == 0 else (i * 31) % 17)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, g int, a int")
+    got = {r.id: r.position for r in group_position(df, ["g"], [F.col("a"), F.col("id")], partitions=5).collect()}
+    w = Window.partitionBy("g").orderBy("a", "id")
+    expected = {r.id: r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
+    assert got == expected and len(got) == len(rows)
+
+
 def test_page_claims(spark):
     df = spark.createDataFrame([(i, Decimal(i % 7), dt.date(2024, 1, 1 + i % 20)) for i in range(1, 51)] +
                                [(99, None, dt.date(2024, 1, 1))], "claim_id long, claimed decimal(18,2), date_from date")
