@@ -516,3 +516,24 @@ SELECT c.claim_id, c.restore_id,
   (SELECT count(*) FROM claims o WHERE o.validity_to IS NULL AND o.restore_id = c.restore_id) AS restores
 FROM claims c WHERE c.validity_to IS NULL AND c.restore_id IS NOT NULL""",
 })
+
+_CLAIM_YEAR = _ETH.format(d="date_claimed")
+
+QUERIES.update({
+    # Each new code continues its year's sequence from the highest all-digit code of that year.
+    "assign_codes": f"""
+WITH need AS (
+  SELECT claim_id, CAST({_CLAIM_YEAR} AS VARCHAR) || '-' AS prefix
+  FROM claims WHERE validity_to IS NULL AND status = 2 AND (code IS NULL OR trim(code) = '')
+), base AS (
+  SELECT p.prefix, max(CAST(substr(c.code, length(p.prefix) + 1) AS DECIMAL(38,0))) AS b
+  FROM (SELECT DISTINCT prefix FROM need WHERE prefix IS NOT NULL) p
+  JOIN claims c ON c.validity_to IS NULL AND c.code IS NOT NULL AND starts_with(c.code, p.prefix)
+   AND regexp_full_match(substr(c.code, length(p.prefix) + 1), '[0-9]+')
+  GROUP BY p.prefix
+)
+SELECT n.claim_id,
+  n.prefix || lpad(CAST(coalesce(b.b, 0) + row_number() OVER (PARTITION BY n.prefix ORDER BY n.claim_id)
+                        AS VARCHAR), 9, '0') AS code
+FROM need n LEFT JOIN base b ON b.prefix = n.prefix""",
+})
