@@ -229,10 +229,12 @@ def feedback_prompts(t: ClaimTables, selected: DataFrame, officers: DataFrame, o
     c = selected.select("claim_id", "member_id").join(members, "member_id", "left")
     villages = c.select("claim_id", F.explode(F.array_compact(F.array("village_id", "family_location_id")))
                         .alias("location_id"))
-    offs = (officers.filter(F.col("validity_to").isNull() & F.col("phone").isNotNull())
-            .join(officer_villages, "officer_id").select("officer_id", "location_id", "phone"))
-    best = (villages.join(offs, "location_id").groupBy("claim_id")
-            .agg(F.min(F.struct("officer_id", "phone")).alias("_o")))
+    # The lowest officer per village first, so a claim meets one row per village, not every officer there.
+    per_village = (officers.filter(F.col("validity_to").isNull() & F.col("phone").isNotNull())
+                   .join(officer_villages, "officer_id").groupBy("location_id")
+                   .agg(F.min(F.struct("officer_id", "phone")).alias("_v")))
+    best = (villages.join(per_village, "location_id").groupBy("claim_id")
+            .agg(F.min("_v").alias("_o")))
     return c.select("claim_id").join(best, "claim_id", "left").select(
         "claim_id", F.col("_o.officer_id").alias("officer_id"), F.col("_o.phone").alias("phone"),
         F.lit(now.date()).alias("prompt_date"),

@@ -101,3 +101,32 @@ def test_page_claims(spark):
     assert all(r.total == 51 for r in page)
     last = Q.page_claims(df, ["-claimed", "date_from", "claim_id"], first=10, offset=50).collect()
     assert [(r.claim_id, r.position) for r in last] == [(99, 51)]
+
+
+def test_feedback_prompts_pick_the_lowest_officer_with_a_phone(spark):
+    from claimspark.sources.tables import ClaimTables
+
+    # Made-up members, officers and villages for the test; village 10 has many officers.
+    insurees = spark.createDataFrame(
+        [(1, 10, 50, None), (2, None, 60, None), (3, 70, None, None), (4, 10, 10, dt.datetime(2024, 1, 1))],
+        "member_id long, village_id long, family_location_id long, validity_to timestamp_ntz")
+    officers = spark.createDataFrame(
+        [(i, None if i == 5 else f"555-{i}", dt.datetime(2024, 1, 1) if i == 4 else None) for i in range(3, 30)] +
+        [(2, "555-2", None)], "officer_id long, phone string, validity_to timestamp_ntz")
+    villages = spark.createDataFrame(
+        [(i, 10) for i in range(4, 30)] + [(2, 60), (3, 50)], "officer_id long, location_id long")
+    selected = spark.createDataFrame([(100, 1), (101, 2), (102, 3), (103, 9)], "claim_id long, member_id long")
+    t = ClaimTables(spark, "unused", {"insurees": insurees})
+    now = dt.datetime(2024, 6, 1)
+    got = {r.claim_id: (r.officer_id, r.phone, r.error)
+           for r in W.feedback_prompts(t, selected, officers, villages, now).collect()}
+    # Member 1 lives in village 10 (officers 4..29, 4 closed, 5 without phone) and family location 50 (officer 3).
+    assert got == {100: (3, "555-3", None), 101: (2, "555-2", None), 102: (None, None, "no officer"),
+                   103: (None, None, "no officer")}
+
+
+def test_search_officers_ignores_case(spark):
+    officers = spark.createDataFrame(
+        [("E001", "Abebe", "Kebede"), ("X-ab", "Tesfaye", "Alemu"), ("E003", "Girma", "Haile")],
+        "code string, last_name string, other_names string")
+    assert sorted(r.code for r in Q.search_officers(officers, "AB").collect()) == ["E001", "X-ab"]
