@@ -224,8 +224,8 @@ def decode_blocks(blocks: list[bytes], steps: int, bound: int) -> np.ndarray:
 
 
 def pack(ids: np.ndarray, bound: int) -> tuple[list[int], list[int], list[bytes]]:
-    """Blocks of a stripe: their counts of ids, the checksums of those, and their bytes."""
-    counts, checksums, blocks = [], [], []
+    """Blocks of a stripe: their counts of ids, their bytes and the checksums of these."""
+    counts, blocks = [], []
     steps = min(BLOCK, len(ids))
     for at in range(0, len(ids), BLOCK * LANES):
         part = ids[at:at + BLOCK * LANES]
@@ -233,36 +233,32 @@ def pack(ids: np.ndarray, bound: int) -> tuple[list[int], list[int], list[bytes]
         padded = np.zeros(rows * steps, np.int64)
         padded[:len(part)] = part
         blocks += encode_blocks(padded.reshape(rows, steps), bound)
-        for row in range(rows):
-            own = part[row * steps:(row + 1) * steps]
-            counts.append(len(own))
-            checksums.append(zlib.crc32(own.astype("<u4").tobytes()))
+        counts += [min(steps, len(part) - row * steps) for row in range(rows)]
+    checksums = [zlib.crc32(block) for block in blocks]
     return counts, checksums, blocks
 
 
 def unpack(counts: list[int], checksums: list[int], blocks: list[bytes], bound: int) -> np.ndarray:
-    """The ids of a stripe. Raises ValueError where a block doesn't match its checksum."""
+    """The ids of a stripe. Raises ValueError if a block doesn't match its checksum."""
+    if [zlib.crc32(block) for block in blocks] != list(checksums):
+        raise ValueError("a block of the archive is damaged")
     found = [np.zeros(0, np.uint32)]
     for at in range(0, len(blocks), LANES):
         rows = decode_blocks(blocks[at:at + LANES], max(counts), bound)
-        for row, count, checksum in zip(rows, counts[at:at + LANES], checksums[at:at + LANES]):
-            ids = row[:count].astype("<u4")
-            if zlib.crc32(ids.tobytes()) != checksum:
-                raise ValueError("a block of the archive is damaged")
-            found.append(ids)
+        found += [row[:count].astype("<u4") for row, count in zip(rows, counts[at:at + LANES])]
     return np.concatenate(found)
 
 
 def byte_pair_encoder(vocabulary: str) -> UnitEncoder:
-    """The byte-level tokenizer of a tokenizers file, for ordinary text.
+    """The byte-level tokenizer of a tokenizers file.
 
-    Its split pattern always parts two words at the blank between them.
+    Its split pattern always parts two words at the blank between them, and
+    none of its special tokens, which texts may spell out, holds a blank.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return UnitEncoder(encode, re.compile(r"(?<=\S)(?= \S)"))
 

@@ -88,9 +88,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 
     def weigh(group: pd.DataFrame) -> pd.DataFrame:
         counts = [c for c in map(gram_counts, group["text"]) if c is not None]
-        if not counts:
-            return pd.DataFrame({"label": [], "n": [], "holding": []})
-        holding = (np.vstack(counts) > 0).sum(axis=0).astype("<f4")
+        holding = (np.vstack([np.zeros(DIMENSIONS), *counts]) > 0).sum(axis=0).astype("<f4")
         return pd.DataFrame({"label": [group["label"].iloc[0]], "n": [len(counts)], "holding": [holding.tobytes()]})
 
     def centre(group: pd.DataFrame) -> pd.DataFrame:
@@ -101,7 +99,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     seen = taken.groupBy("label").applyInPandas(weigh, "label string, n bigint, holding binary").collect()
     holding = sum((np.frombuffer(r.holding, "<f4") for r in seen), np.zeros(DIMENSIONS, np.float32))
     weights = np.log((1 + sum(r.n for r in seen)) / (1 + holding)).astype(np.float32) + 1
-    usable = taken.where(F.col("label").isin([r.label for r in seen]))
+    usable = taken.where(F.col("label").isin([r.label for r in seen if r.n]))
     found = sorted(usable.groupBy("label").applyInPandas(centre, "label string, reach double, centroid binary").collect())
     centroids = np.array([np.frombuffer(r.centroid, "<f4") for r in found], np.float32).reshape(-1, DIMENSIONS)
     return Model(weights, [r.label for r in found], centroids, np.array([r.reach for r in found]))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.components import connected_components
+from claimspark.session import materialize
 
 
 class Rule(NamedTuple):
@@ -64,11 +65,10 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Redirect and canonical-link edges (a, b) between addresses, from the pages' own markup."""
+    """Redirects and canonical links (from_url, to_url) in the pages' own markup."""
     found = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     to = F.when(F.col("to").startswith("/"), F.concat(F.lit("x://"), host_of(F.col("url")), F.col("to"))).otherwise(F.col("to"))
-    return (pages.select("url", F.explode(found).alias("to")).where("to <> ''")
-            .select(address(F.col("url")).alias("a"), address(to).alias("b")))
+    return pages.select("url", F.explode(found).alias("to")).where("to <> ''").select(F.col("url").alias("from_url"), to.alias("to_url"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...], redirects: DataFrame | None = None) -> DataFrame:
@@ -85,18 +85,24 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...], redirects: DataFrame
     hostless url has no aliases and is allowed. An empty table gives no rows.
     Further columns are ignored.
     """
-    edges = page_links(pages)
+    links = page_links(pages)
     if redirects is not None:
-        edges = edges.union(redirects.select(address(F.col("from_url")), address(F.col("to_url"))))
-    groups = connected_components(edges).withColumnRenamed("node", "address")
+        links = links.union(redirects.select("from_url", "to_url"))
+    links = materialize(links.distinct(), "links")
+    edges = links.select(address(F.col("from_url")).alias("a"), address(F.col("to_url")).alias("b"))
+    groups = materialize(connected_components(edges).withColumnRenamed("node", "address"), "aliases")
     judged = (
         pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                      address(F.col("url")).alias("address"))
         .withColumn("own", fitting_rule(F.col("host"), F.col("path"), rules))
         .join(groups, "address", "left")
         .withColumn("component", F.coalesce("component", "address")))
-    marks = (judged.where("own is not null and component is not null").groupBy("component")
-             .agg(F.max("own.allow").alias("allowed")))
+    # An alias counts whether or not it is among the pages.
+    named = pages.select("url").union(links.select("from_url")).union(links.select("to_url"))
+    marks = (named.select(address(F.col("url")).alias("address"), fitting_rule(host_of(F.col("url")), path_of(F.col("url")), rules)["allow"].alias("allow"))
+             .where("address is not null and allow is not null").groupBy("address").agg(F.max("allow").alias("allow"))
+             .join(groups, "address", "left").groupBy(F.coalesce("component", "address").alias("component"))
+             .agg(F.max("allow").alias("allowed")))
     verdict = F.coalesce(F.col("own.allow"), F.col("allowed"), F.lit(True))
     return judged.join(marks, "component", "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),
