@@ -318,18 +318,14 @@ def apply_ceiling(spark: SparkSession, path: str) -> DataFrame:
     return PV.value_independently(*_checked(spark, path)).select("line_id", "paid", "exceeded", "excluded")
 
 
-def settle_claims(spark: SparkSession, path: str) -> DataFrame:
-    v = PV.value_independently(*_checked(spark, path))
-    return v.select(
-        "line_id", F.when(F.col("price_origin") == "R", F.lit(None)).otherwise(F.col("paid"))
-        .cast("decimal(18,2)").alias("price_valuated"),
-        F.col("deducted").alias("deductible_amount"), F.col("exceeded").alias("exceed_ceiling_amount"),
-        F.col("category_excess").alias("exceed_ceiling_amount_category"), F.col("paid").alias("remunerated_amount"))
+def settle_claims(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
+    t, b = _checked(spark, path)
+    return _step(spark, "settle_claims", run, lambda: ADJ.settle_claims(t, b, now))["result"]
 
 
-def post_ledger(spark: SparkSession, path: str) -> DataFrame:
+def post_ledger(spark: SparkSession, path: str, now: dt.datetime = NOW, run: str | None = None) -> DataFrame:
     t, b = _checked(spark, path)
-    return PV.ledger_rows(PV.value_in_order(t, b))
+    return _step(spark, "post_ledger", run, lambda: ADJ.post_ledger(t, b, now))["result"]
 
 
 def policy_budget_fold(spark: SparkSession, path: str) -> DataFrame:
@@ -370,7 +366,6 @@ def adjudicate_entered_claims(spark: SparkSession, path: str, now: dt.datetime =
     Each step's changes are written before the next starts; with the same
     ``run`` name a rerun after a stop reuses finished steps.
     """
-    run = run or f"nightly-{now:%Y%m%d%H%M%S}"
     t = tables(spark, path)
     start = t.current_claims((2, 4)).select("claim_id", F.col("status").alias("start_status"))
     folder = work_dir(spark, "adjudicate_entered_claims", run)
@@ -474,6 +469,19 @@ def operational_indicators(spark: SparkSession, path: str, year: int = 2024) ->
     return R.operational_indicators(tables(spark, path), year)
 
 
+def search_officers(spark: SparkSession, path: str, text: str = "an") -> DataFrame:
+    """Current enrolment officers whose code or names contain ``text``."""
+    return Q.search_officers(tables(spark, path).current("officers"), text).select(
+        "officer_id", "code", "last_name", "other_names", "phone")
+
+
+def feedback_prompts(spark: SparkSession, path: str, now: dt.datetime = NOW) -> DataFrame:
+    """The officer to ask for feedback on each claim selected for it."""
+    t = tables(spark, path)
+    selected = t.current_claims().filter(F.col("feedback_status") == 4)
+    return W.feedback_prompts(t, selected, t.officers, t.officer_villages, now)
+
+
 # Sources, sinks and streams -----------------------------------------------------
 
 def load_claim_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

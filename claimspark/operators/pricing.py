@@ -73,13 +73,13 @@ def assign_products(t: ClaimTables, claims: DataFrame, lines: DataFrame | None =
 
     With both a C and an F candidate, F wins when its amount is 0 or above
     the price, or when ``(1 - pct/100) x price > price - fixed``; else C.
-    Price is the first non-zero of approved, adjusted and asked. Lines with
+    Price is the first non-zero of approved, adjusted and asked, else 0. Lines with
     neither get NULLs and reason 3.
     """
     if lines is None:
         lines = live(t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi"))
     cand = product_candidates(t, claims, lines, cover_rows)
-    price = first_nonzero("price_approved", "price_adjusted", "price_asked")
+    price = F.coalesce(first_nonzero("price_approved", "price_adjusted", "price_asked"), F.lit(0))
     c_lim, f_lim = F.col("C.lim"), F.col("F.lim")
     f_wins = F.coalesce(
         (f_lim == 0) | (f_lim > price)

@@ -111,11 +111,11 @@ def return_claims(requests: DataFrame, t: ClaimTables, now: dt.datetime) -> dict
     res = checked.select(
         "claim_id", F.when(F.col("allowed"), F.col("to_status")).otherwise(F.col("from_status")).alias("new_status"),
         F.col("to_status").alias("return_type"), F.col("reason").cast("int").alias("reason"),
-        _ts(now).alias("returned_at"), "allowed")
+        F.when(F.col("allowed"), _ts(now)).alias("returned_at"), "allowed")
     moved = res.filter("allowed").select("claim_id", F.col("new_status").alias("status"))
     copies, _ = snapshot_history(t.claims, t.claim_lines, moved, now)
     returns = res.filter("allowed").select(
-        F.col("claim_id").alias("return_id"), "claim_id", "returned_at", "return_type",
+        F.xxhash64("claim_id", "returned_at").alias("return_id"), "claim_id", "returned_at", "return_type",
         F.col("reason").alias("predefined_reason"), F.lit(None).cast("string").alias("reason"))
     return {"claims": copies.unionByName(new_claim_versions(t.claims, moved, now)), "returns": returns,
             "result": res}
@@ -230,7 +230,7 @@ def feedback_prompts(t: ClaimTables, selected: DataFrame, officers: DataFrame, o
     villages = c.select("claim_id", F.explode(F.array_compact(F.array("village_id", "family_location_id")))
                         .alias("location_id"))
     # The lowest officer per village first, so a claim meets one row per village, not every officer there.
-    per_village = (officers.filter(F.col("validity_to").isNull() & F.col("phone").isNotNull())
+    per_village = (officers.filter(F.col("validity_to").isNull() & (F.trim("phone") != ""))
                    .join(officer_villages, "officer_id").groupBy("location_id")
                    .agg(F.min(F.struct("officer_id", "phone")).alias("_v")))
     best = (villages.join(per_village, "location_id").groupBy("claim_id")

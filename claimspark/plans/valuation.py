@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.config import CATEGORY_CEILINGS
@@ -54,10 +54,44 @@ def value_independently(t: ClaimTables, claims: DataFrame, lines: DataFrame | No
     return P.apply_ceiling(cc, terms)
 
 
+def without_replaced_rows(terms: DataFrame, claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Take the stored ledger rows of earlier batch claims out of the prior use in ``terms``.
+
+    These rows are closed when their claim is valued, and the fold counts the
+    new ones instead. Each (policy, claim) contributes one row to the running
+    sums, as wide as the fold's own groups.
+    """
+    batch = claims.select("claim_id", "member_id", "date_claimed")
+    stored = (ledger.filter(F.col("validity_to").isNull()).join(batch.select("claim_id"), "claim_id", "left_semi")
+              .select("policy_id", "claim_id", *[nz(c).alias(c) for c in P.LEDGER_SUMS]))
+    asked = terms.select("policy_id", "claim_id", *[F.lit(0).cast("decimal(18,2)").alias(c) for c in P.LEDGER_SUMS])
+    per = (stored.unionByName(asked).groupBy("policy_id", "claim_id").agg(*[F.sum(c).alias(c) for c in P.LEDGER_SUMS])
+           .join(batch, "claim_id"))
+
+    def earlier(*by: str):
+        return Window.partitionBy(*by).orderBy("date_claimed", "claim_id").rowsBetween(Window.unboundedPreceding, -1)
+
+    def replaced(kind: str, term: str) -> F.Column:
+        scoped = F.lit(None)
+        for level, scope in (("ins", "insuree"), ("pol", "policy")):
+            for group in ("g", "ip", "op"):
+                chosen = (F.col(f"{term}_scope") == scope) & (F.col(f"{term}_group") == group)
+                scoped = F.coalesce(F.when(chosen, F.col(f"_{level}_{kind}_{group}")), scoped)
+        return nz(scoped)
+
+    sums = per.select("policy_id", "claim_id", *[
+        F.sum(c).over(earlier(*by)).alias(f"_{level}_{c}")
+        for level, by in (("ins", ("policy_id", "member_id")), ("pol", ("policy_id",))) for c in P.LEDGER_SUMS])
+    return terms.join(sums, ["policy_id", "claim_id"], "left").withColumns({
+        "ded_prior": round_money(F.col("ded_prior") - replaced("ded", "ded")),
+        "ceiling_prior": round_money(F.col("ceiling_prior") - replaced("rem", "ceiling"))}).select(terms.columns)
+
+
 def value_in_order(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None,
                    context_lines: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """The waterfall of a batch, claims sharing a policy valued in claim order (fold per policy)."""
     flagged, context, terms, caps = valuation_inputs(t, claims, lines, context_lines, ledger)
+    terms = without_replaced_rows(terms, claims, t.ledger if ledger is None else ledger)
     order = claims.select("claim_id", "date_claimed")
     x = (flagged.join(terms, ["claim_id", "policy_id"])
          .join(caps, ["claim_id", "policy_id"], "left")

@@ -114,11 +114,20 @@ TABLE_DDL: dict[str, str] = {
     ),
 }
 
+# Enrolment officers and the villages they serve, kept beside the claim tables.
+OFFICER_DDL: dict[str, str] = {
+    "officers": (
+        "officer_id BIGINT,code STRING,last_name STRING,other_names STRING,phone STRING,"
+        "validity_from TIMESTAMP_NTZ,validity_to TIMESTAMP_NTZ,legacy_id BIGINT"
+    ),
+    "officer_villages": "officer_village_id BIGINT,officer_id BIGINT,location_id BIGINT",
+}
+
 # Tables whose size stays bounded as the claim volume grows (catalogue,
 # price lists, plans, facilities). Only these are ever broadcast.
-FIXED_TABLES = ("products", "billables", "price_entries", "facilities")
+FIXED_TABLES = ("products", "billables", "price_entries", "facilities", "officers", "officer_villages")
 
-# Extra tables the engine writes besides the twelve it reads.
+# Extra tables the engine writes besides those it reads.
 LEDGER_COLUMNS = [
     "ledger_id", "policy_id", "member_id", "claim_id", "ded_g", "ded_op", "ded_ip", "rem_g", "rem_op",
     "rem_ip", "rem_consult", "rem_surgery", "rem_delivery", "rem_hospitalization", "rem_antenatal",

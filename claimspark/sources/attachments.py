@@ -38,7 +38,7 @@ def ingest_attachments(attachments: DataFrame, claims: DataFrame, now: dt.dateti
     is_url = F.col("general_type") == "URL"
     is_file = F.col("general_type") == "FILE"
     reason = (F.when(~(is_url | is_file), F.lit("type"))
-              .when(is_url & ~(scheme.isin("http", "https") & host.isNotNull() & (F.length(host) > 0)), F.lit("url"))
+              .when(is_url & ~F.coalesce(scheme.isin("http", "https") & (F.length(host) > 0), F.lit(False)), F.lit("url"))
               .when(is_url & ~host_allowed(host, allowed_domains), F.lit("domain"))
               .when(is_file & payload.isNull(), F.lit("base64")))
     key = F.concat_ws("/", F.lit(now.strftime("%Y/%m/%d")), F.col("claim_id").cast("string"), F.col("attachment_id"))

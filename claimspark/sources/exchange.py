@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.columns import round_money
 from claimspark.operators.versions import fresh_ids, new_ids
+from claimspark.session import materialize
 from claimspark.sources.tables import ClaimTables
 
 DATE_FORMAT = "dd/MM/yyyy"
@@ -90,7 +91,7 @@ def export_claim_xml(t: ClaimTables, claims: DataFrame, path: str) -> DataFrame:
 
 def parse_claim_xml(xml: DataFrame, column: str = "xml") -> DataFrame:
     """Parse ``<Claim>`` texts with the exchange schema; unreadable texts give a NULL ``Details``."""
-    return xml.select(F.from_xml(F.col(column), CLAIM_XML_SCHEMA, {"mode": "PERMISSIVE"}).alias("doc"))
+    return xml.select(F.from_xml(F.col(column), CLAIM_XML_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}).alias("doc"))
 
 
 def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> DataFrame:
@@ -102,7 +103,8 @@ def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> Dat
     7 unknown item code, 8 unknown service code; -1 unreadable. Codes
     compare exactly. Also carries the resolved header and lines for writing.
     """
-    docs = parse_claim_xml(xml, column).select("doc.*").withColumn("_doc", F.monotonically_increasing_id())
+    # Written once, so that a document keeps its number in every frame derived from it.
+    docs = materialize(parse_claim_xml(xml, column).select("doc.*").withColumn("_doc", F.monotonically_increasing_id()), "documents")
     d = docs.select("_doc", "Details.*", *[F.col(f"{lst}.{el}").alias(f"_{kind}")
                                             for kind, (lst, el) in LINE_ELEMENTS.items()])
     fac = t.small("facilities", t.current("facilities").select(F.col("code").alias("HFCode"), "facility_id")
@@ -112,14 +114,13 @@ def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> Dat
         .withColumn("_held", F.lit(True))
     repeats = d.groupBy("ClaimCode").agg(F.count(F.lit(1)).alias("_copies"))
     entries = t.current("billables").select("kind", "code", "catalog_id")
-    lines = d.select("_doc", F.explode(F.array_union(
-        F.array_union(
-            F.transform(F.coalesce("_item", F.array()), lambda e: F.struct(
-                F.lit("item").alias("kind"), e["ItemCode"].alias("code"), e["ItemPrice"].alias("price"),
-                e["ItemQuantity"].alias("qty"))),
-            F.transform(F.coalesce("_service", F.array()), lambda e: F.struct(
-                F.lit("service").alias("kind"), e["ServiceCode"].alias("code"), e["ServicePrice"].alias("price"),
-                e["ServiceQuantity"].alias("qty")))),
+    lines = d.select("_doc", F.explode(F.concat(
+        F.transform(F.coalesce("_item", F.array()), lambda e: F.struct(
+            F.lit("item").alias("kind"), e["ItemCode"].alias("code"), e["ItemPrice"].alias("price"),
+            e["ItemQuantity"].alias("qty"))),
+        F.transform(F.coalesce("_service", F.array()), lambda e: F.struct(
+            F.lit("service").alias("kind"), e["ServiceCode"].alias("code"), e["ServicePrice"].alias("price"),
+            e["ServiceQuantity"].alias("qty"))),
         F.transform(F.coalesce("_lab", F.array()), lambda e: F.struct(
             F.lit("lab").alias("kind"), e["LabServiceCode"].alias("code"), e["LabServicePrice"].alias("price"),
             e["LabServiceQuantity"].alias("qty"))))).alias("l")).select("_doc", "l.*")

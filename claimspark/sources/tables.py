@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions.joins import BROADCAST_LIMIT, estimated_bytes
-from claimspark.schemas import TABLE_DDL
+from claimspark.schemas import OFFICER_DDL, TABLE_DDL
+
+DECLARED = TABLE_DDL | OFFICER_DDL
 
 
 class SchemaMismatch(ValueError):
@@ -24,7 +26,7 @@ class SchemaMismatch(ValueError):
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read ``<path>/<name>.parquet`` with the table's declared schema."""
     location = os.path.join(path, f"{name}.parquet")
-    declared = TABLE_DDL[name]
+    declared = DECLARED[name]
     if check:
         found = spark.read.parquet(location).schema
         expected = spark.read.schema(declared).parquet(location).schema
@@ -45,7 +47,7 @@ class ClaimTables:
         self._fits: dict[str, bool] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_DDL:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.path, name, check=False)

@@ -20,16 +20,17 @@ def test_intake_rules(spark):
         ("a5", 1, "URL", "https://evil.example/clinic-net.test/x", None, None, None, None, None),
         ("a6", 1, "URL", "ftp://clinic-net.test/x", None, None, None, None, None),
         ("a7", 1, "URL", "https://clinic-net.test", None, None, None, None, None),
+        ("a9", 1, "URL", "//clinic-net.test/x", None, None, None, None, None),
         ("a8", 2, "FILE", None, ok_doc, None, None, None, None),
     ]
     att = spark.createDataFrame(rows, ATT)
     claims = spark.createDataFrame([(1, None)], "claim_id long, validity_to timestamp_ntz")
     got = {r.attachment_id: r for r in ingest_attachments(att, claims, dt.datetime(2025, 1, 1),
                                                           ["clinic-net.test"]).collect()}
-    assert set(got) == {"a1", "a2", "a3", "a4", "a5", "a6", "a7"}
+    assert set(got) == {"a1", "a2", "a3", "a4", "a5", "a6", "a7", "a9"}
     assert got["a1"].accepted and got["a1"].bytes == len(b"made-up scan bytes")
     assert got["a1"].storage_key == "2025/01/01/1/a1"
-    assert [got[k].reason for k in ("a2", "a3", "a5", "a6")] == ["base64", "type", "domain", "url"]
+    assert [got[k].reason for k in ("a2", "a3", "a5", "a6", "a9")] == ["base64", "type", "domain", "url", "url"]
     assert got["a4"].accepted and got["a7"].accepted and got["a4"].storage_key is None
 
 
