@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.functions.joins import small
 from claimspark.llm.batches import by_bytes, extended, with_columns
 from claimspark.session import materialize
 
@@ -114,9 +115,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
                 names=["key", "doc_id"])
 
     suspects = materialize(known.mapInArrow(suspect, f"key binary, doc_id {kind}"), "lines")
-    shared = (suspects.groupBy("key").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n") >= min_docs))
-    drops = (suspects.join(shared, "key").where("doc_id <> keeper")
+    # A line that very many documents hold would put all of them in one task of a shuffled join.
+    shared = materialize(suspects.groupBy("key").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
+                         .where(F.col("n") >= min_docs), "shared_lines")
+    drops = (suspects.join(small(shared), "key").where("doc_id <> keeper")
              .groupBy("doc_id").agg(F.collect_set("key").alias("drops")))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
