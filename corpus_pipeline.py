@@ -23,16 +23,20 @@ def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are close enough to a known language."""
-    return language_id.identify(docs, language_id.fit_documents(docs)).where("not rejected").select(docs.columns)
+    # The other columns travel in one, so that their names meet none of the operator's own.
+    packed = docs.select("text", F.struct([c for c in docs.columns if c != "text"]).alias("others"))
+    kept = language_id.identify(packed, language_id.fit_documents(docs)).where("not rejected")
+    return kept.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long lines that others share; a text that lost none stays as it was."""
-    stripped = line_dedup.drop_repeated_lines(docs.withColumn("whole", F.col("text")))
-    changed = F.col("n_dropped") > 0
-    return stripped.withColumns({
-        "text": F.when(changed, F.col("text")).otherwise(F.col("whole")),
-        "n_chars": F.when(changed, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))}).select(docs.columns)
+    stripped = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct(docs.columns).alias("before")))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    before = F.col("before")
+    return stripped.select([
+        F.when(F.col("n_dropped") > 0, new[c]).otherwise(before[c]).alias(c) if c in new else before[c].alias(c)
+        for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
