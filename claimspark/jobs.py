@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimspark.operators import amounts as A
 from claimspark.operators import intake as I
+from claimspark.operators import finance as FIN
 from claimspark.operators import indicators as K
 from claimspark.operators import search as Q
 from claimspark.operators import validation as VAL
@@ -295,13 +296,13 @@ def unit_prices(spark: SparkSession, path: str) -> DataFrame:
 
 def policy_context(spark: SparkSession, path: str) -> DataFrame:
     t, b = _checked(spark, path)
-    lines = t.current_lines().join(b.select("claim_id"), "claim_id", "left_semi")
+    lines = t.current_lines(b)
     return P.policy_context(t, b, lines).select("claim_id", "policy_id", "version_id", "members", "hospital_visit")
 
 
 def cost_sharing_terms(spark: SparkSession, path: str) -> DataFrame:
     t, b = _checked(spark, path)
-    lines = t.current_lines().join(b.select("claim_id"), "claim_id", "left_semi")
+    lines = t.current_lines(b)
     return P.cost_sharing_terms(t, P.policy_context(t, b, lines)).select(
         "claim_id", "policy_id", "deductible", "ded_prior", "ceiling", "ceiling_prior")
 
@@ -539,3 +540,26 @@ def stream_check_in_flags(spark: SparkSession, path: str, out: str | None = None
 def merge_claim_versions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     out = out or work_dir(spark, "merge_claim_versions")
     return CV.merge_claim_versions(spark, f"{path}/claims*.parquet", out, f"{out}/_checkpoint")
+
+
+# Money reports -----------------------------------------------------------------
+
+def reconcile_claims(spark: SparkSession, path: str) -> DataFrame:
+    return FIN.reconcile_claims(tables(spark, path))
+
+
+def claim_to_premium_ratio(spark: SparkSession, path: str) -> DataFrame:
+    return FIN.claim_to_premium_ratio(tables(spark, path))
+
+
+def claims_development(spark: SparkSession, path: str, first: dt.date = dt.date(2021, 1, 1),
+                       last: dt.date = dt.date(2024, 12, 31), until: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    return FIN.claims_development(tables(spark, path), first, last, until)
+
+
+def facility_cost_index(spark: SparkSession, path: str) -> DataFrame:
+    return FIN.facility_cost_index(tables(spark, path))
+
+
+def remaining_cover(spark: SparkSession, path: str, day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    return FIN.remaining_cover(tables(spark, path), day)

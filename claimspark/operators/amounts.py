@@ -76,14 +76,14 @@ def approved_totals(t: ClaimTables) -> DataFrame:
                                      "approved_total"]])
 
 
-def live_lines(t: ClaimTables) -> DataFrame:
-    """Current lines not rejected by a rule or reviewer (reason 0 or NULL)."""
-    return t.current_lines().filter(F.coalesce("rejection_reason", F.lit(0)) == 0)
+def live_lines(t: ClaimTables, claims: DataFrame | None = None) -> DataFrame:
+    """Current lines (of ``claims``, when given) not rejected by a rule or reviewer (reason 0 or NULL)."""
+    return t.current_lines(claims).filter(F.coalesce("rejection_reason", F.lit(0)) == 0)
 
 
 def remunerate_by_ratio(t: ClaimTables, selection: DataFrame, ratio: float) -> DataFrame:
     """Remunerated amount = ratio x approved amount for the live lines of the selected claims."""
-    lines = with_line_amounts(live_lines(t)).join(selection.select("claim_id"), "claim_id", "left_semi")
+    lines = with_line_amounts(live_lines(t, selection))
     return lines.select("line_id", round_money(F.col("approved") * F.lit(ratio).cast("decimal(10,6)"))
                         .alias("remunerated_amount"))
 
@@ -96,7 +96,7 @@ def roll_up_totals(t: ClaimTables, selection: DataFrame, field: str = "approved"
     ``remunerated``; the last two add a per-claim ``extra`` (columns
     claim_id, extra) and move the claim to status 16.
     """
-    lines = with_line_amounts(live_lines(t))
+    lines = with_line_amounts(live_lines(t, selection))
     source = {"approved": F.col("approved"), "valuated": F.coalesce("price_valuated", _zero()),
               "remunerated": F.coalesce("remunerated_amount", _zero())}[field]
     sums = lines.groupBy("claim_id").agg(F.sum(source).alias("_sum"))

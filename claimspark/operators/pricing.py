@@ -77,7 +77,7 @@ def assign_products(t: ClaimTables, claims: DataFrame, lines: DataFrame | None =
     neither get NULLs and reason 3.
     """
     if lines is None:
-        lines = live(t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi"))
+        lines = live(t.current_lines(claims))
     cand = product_candidates(t, claims, lines, cover_rows)
     price = F.coalesce(first_nonzero("price_approved", "price_adjusted", "price_asked"), F.lit(0))
     c_lim, f_lim = F.col("C.lim"), F.col("F.lim")

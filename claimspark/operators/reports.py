@@ -166,7 +166,7 @@ def operational_indicators(t: ClaimTables, year: int, region_id: int = 0, month:
     claims = (t.current_claims().filter((F.year("date_from") == year) & F.month("date_from").isin(months))
               .join(members, "member_id", "left_semi").join(t.small("facilities", fac), "facility_id"))
     products = t.small("products", t.current("products").select("product_id", F.col("code").alias("product_code")))
-    lines = t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi")
+    lines = t.current_lines(claims)
     first = (lines.filter(F.col("product_id").isNotNull() & F.col("kind").isin("item", "service"))
              .join(products.select("product_id"), "product_id", "left_semi")
              .groupBy("claim_id").agg(F.min(F.struct(F.when(F.col("kind") == "item", 0).otherwise(1).alias("k"),

@@ -35,7 +35,7 @@ def claim_context(claims: DataFrame) -> DataFrame:
 
 def checked_lines(t: ClaimTables, claims: DataFrame) -> DataFrame:
     """Distinct current lines of the given claims, with the claim context."""
-    return t.current_lines().join(claim_context(claims), "claim_id")
+    return t.current_lines(claims).join(claim_context(claims), "claim_id")
 
 
 def _current_entries(t: ClaimTables) -> DataFrame:
@@ -54,12 +54,13 @@ def claim_category(t: ClaimTables, claims: DataFrame | None = None) -> DataFrame
     Candidates are the categories of the current catalogue entries of its
     current service lines, plus H for an inpatient stay; V when none.
     """
+    lines = t.current_lines(claims)
     claims = claims if claims is not None else t.current_claims()
     prio = F.array(*[F.lit(c) for c in CATEGORY_PRIORITY])
     cats = _current_entries(t).filter(F.col("category").isNotNull()).select(
         "catalog_id", F.array_position(prio, F.col("category")).alias("_rank"))
     per_claim = (
-        t.current_lines().filter(F.col("kind") == "service").select("claim_id", "catalog_id")
+        lines.filter(F.col("kind") == "service").select("claim_id", "catalog_id")
         .join(cats, "catalog_id").filter(F.col("_rank") > 0)
         .groupBy("claim_id").agg(F.min("_rank").alias("_rank"))
     )
@@ -150,7 +151,7 @@ def covering_benefits(t: ClaimTables, claims: DataFrame) -> DataFrame:
 
 def claim_products(t: ClaimTables, claims: DataFrame) -> DataFrame:
     """Products assigned to a claim's lines, or of policies covering any of its lines."""
-    assigned = t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi").filter(
+    assigned = t.current_lines(claims).filter(
         F.col("product_id").isNotNull()).select("claim_id", "product_id")
     covering = covering_rows(t, claims).select("claim_id", "product_id")
     return assigned.unionByName(covering).distinct()

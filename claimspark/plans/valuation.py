@@ -19,7 +19,7 @@ def priced_lines(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = No
                  verify_quantities: bool = False) -> DataFrame:
     """Lines to value: unrejected, with product and price origin, and their unit price."""
     if lines is None:
-        lines = t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi")
+        lines = t.current_lines(claims)
     lines = P.live(lines).filter(F.col("product_id").isNotNull() & F.col("price_origin").isNotNull())
     return P.unit_prices(t, claims, lines, verify_quantities)
 
@@ -33,7 +33,7 @@ def valuation_inputs(t: ClaimTables, claims: DataFrame, lines: DataFrame | None
     category caps, per (claim, policy).
     """
     if lines is None:
-        lines = t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi")
+        lines = t.current_lines(claims)
     ctx_lines = context_lines if context_lines is not None else lines
     priced = priced_lines(t, claims, lines)
     context = P.policy_context(t, claims, ctx_lines)

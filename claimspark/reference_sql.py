@@ -537,3 +537,55 @@ SELECT n.claim_id,
                         AS VARCHAR), 9, '0') AS code
 FROM need n LEFT JOIN base b ON b.prefix = n.prefix""",
 })
+
+QUERIES.update({
+    "claim_to_premium_ratio": f"""
+WITH p AS (SELECT policy_id, product_id, {_ETH.format(d="start_date")} AS cover_year, coalesce(value, 0) AS value,
+             coalesce((SELECT sum(rem_g) FROM ledger l WHERE l.policy_id = p.policy_id AND l.validity_to IS NULL), 0) AS paid
+           FROM policies p WHERE validity_to IS NULL AND status IN (2, 8))
+SELECT product_id, cover_year, count(*) AS policies, sum(value) AS premium, sum(paid) AS paid,
+  round(CAST(sum(paid) * 100 AS DECIMAL(30, 2)) / nullif(sum(value), 0), 2) AS pct
+FROM p GROUP BY ALL""",
+
+    # Every month's state is read from the ledger anew.
+    "claims_development": """
+WITH c AS (SELECT claim_id, date_trunc('month', date_from)::DATE AS visit_month FROM claims
+           WHERE validity_to IS NULL AND date_from BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'),
+g AS (SELECT visit_month, CAST(unnest(range(0, datediff('month', visit_month, DATE '2025-12-01') + 1)) AS INT) AS lag
+      FROM (SELECT DISTINCT visit_month FROM c)),
+s AS (SELECT g.visit_month, g.lag, count(DISTINCT l.claim_id) AS claims, coalesce(sum(l.rem_g), 0) AS paid
+      FROM g LEFT JOIN (SELECT * FROM c JOIN ledger USING (claim_id)) l
+        ON l.visit_month = g.visit_month AND l.validity_from < g.visit_month + to_months(g.lag + 1)
+       AND (l.validity_to IS NULL OR l.validity_to >= g.visit_month + to_months(g.lag + 1))
+      GROUP BY ALL)
+SELECT *, paid - coalesce(lag(paid) OVER (PARTITION BY visit_month ORDER BY s.lag), 0) AS added FROM s""",
+
+    "facility_cost_index": """
+WITH c AS (SELECT facility_id, approved, avg(CAST(approved AS DOUBLE)) OVER (
+             PARTITION BY icd_id, coalesce(date_to, date_from) IS DISTINCT FROM date_from) AS expected
+           FROM claims WHERE validity_to IS NULL AND approved IS NOT NULL
+             AND facility_id IN (SELECT facility_id FROM facilities WHERE validity_to IS NULL))
+SELECT facility_id, count(*) AS claims, sum(approved) AS actual, sum(expected) AS expected,
+  sum(approved) / nullif(sum(expected), 0) AS cost_index
+FROM c GROUP BY facility_id""",
+
+    "reconcile_claims": f"""
+WITH s AS (
+  SELECT c.claim_id, c.remunerated AS header_paid,
+    coalesce((SELECT sum(remunerated_amount) FROM {CURRENT_LINES} l
+              WHERE l.claim_id = c.claim_id AND coalesce(rejection_reason, 0) = 0), 0) AS lines_paid,
+    coalesce((SELECT sum(rem_g) FROM ledger l WHERE l.claim_id = c.claim_id AND validity_to IS NULL), 0) AS ledger_paid,
+    c.claim_id IN (SELECT claim_id FROM ledger WHERE validity_to IS NULL) AS posted,
+    c.claim_id IN (SELECT claim_id FROM claim_lines WHERE validity_to IS NULL AND price_origin = 'R'
+                   AND coalesce(rejection_reason, 0) = 0) AS relative,
+    c.claim_id IN (SELECT claim_id FROM ledger WHERE validity_to IS NULL
+                   GROUP BY claim_id, policy_id HAVING count(*) > 1) AS repeated
+  FROM claims c WHERE c.validity_to IS NULL AND c.status IN (16, 23)
+), i AS (
+  SELECT *, list_filter([CASE WHEN NOT posted THEN 'no_ledger' END,
+    CASE WHEN ledger_paid > lines_paid AND NOT relative THEN 'ledger_above_lines' END,
+    CASE WHEN header_paid NOT IN (lines_paid, ledger_paid) THEN 'header' END,
+    CASE WHEN repeated THEN 'repeated_posting' END], lambda x: x IS NOT NULL) AS issues FROM s
+)
+SELECT claim_id, lines_paid, ledger_paid, header_paid, issues FROM i WHERE len(issues) > 0""",
+})

@@ -49,7 +49,7 @@ def claim_documents(t: ClaimTables, claims: DataFrame) -> DataFrame:
     fac = t.small("facilities", t.current("facilities").select("facility_id", F.col("code").alias("_hf")))
     mem = t.current("insurees").select("member_id", F.col("number").alias("_chf"))
     codes = t.small("billables", t.current("billables").select("catalog_id", F.col("code").alias("_ccode")))
-    lines = t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi").join(codes, "catalog_id", "left")
+    lines = t.current_lines(claims).join(codes, "catalog_id", "left")
     per_kind = []
     for kind, (lst, el) in LINE_ELEMENTS.items():
         entry = F.struct(F.col("line_id"), F.col("_ccode").alias(f"{el}Code"),
@@ -183,7 +183,7 @@ def claim_statements(t: ClaimTables, claims: DataFrame | None = None) -> DataFra
     fac = t.small("facilities", t.current("facilities").select("facility_id", F.col("code").alias("facility_code")))
     mem = t.current("insurees").select("member_id", F.col("number").alias("member_number"))
     codes = t.small("billables", t.current("billables").select("catalog_id", F.col("code").alias("catalog_code")))
-    lines = t.current_lines().join(claims.select("claim_id"), "claim_id", "left_semi").join(codes, "catalog_id", "left")
+    lines = t.current_lines(claims).join(codes, "catalog_id", "left")
     entry = F.struct("line_id", "catalog_code", "qty_provided", "price_asked")
     per = lines.groupBy("claim_id").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("kind") == k, entry))).alias(f"{k}s") for k in ("item", "service", "lab")

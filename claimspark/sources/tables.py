@@ -82,18 +82,20 @@ class ClaimTables:
             df = df.filter(F.col("status").isin(list(statuses)))
         return df
 
-    def current_lines(self) -> DataFrame:
-        """Current claim lines, each ``line_id`` once.
+    def current_lines(self, claims: DataFrame | None = None) -> DataFrame:
+        """Current claim lines, each ``line_id`` once; only those of ``claims`` when given.
 
         Repeated deliveries are equal in every column, so keeping one per
-        (claim_id, line_id) is exact; partitioning by claim_id lets the
-        following per-claim joins and aggregates reuse the same shuffle.
+        (claim_id, line_id) is exact. Lines of other claims go before the
+        rest are de-duplicated. Partitioning by claim_id lets the following
+        per-claim joins and aggregates reuse the same shuffle.
         """
-        return (
-            self.claim_lines.filter(F.col("validity_to").isNull())
-            .repartition("claim_id")
-            .dropDuplicates(["claim_id", "line_id"])
-        )
+        lines = self.claim_lines.filter(F.col("validity_to").isNull())
+        if claims is None:
+            lines = lines.repartition("claim_id")
+        else:
+            lines = lines.join(claims.select("claim_id"), "claim_id", "left_semi")
+        return lines.dropDuplicates(["claim_id", "line_id"])
 
     def all_lines(self) -> DataFrame:
         """All line versions, each (line_id, validity_from) once."""
