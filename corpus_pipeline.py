@@ -45,9 +45,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark; items under five words, which also turn up by chance, drop none."""
     items = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    return without(docs, decontaminate.find_items(docs, items).select("doc_id"))
+    return without(docs, decontaminate.find_items(docs, items, least_words=decontaminate.SHINGLE).select("doc_id"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,18 +111,41 @@ def test_benchmark_items(spark):
         rows.append((i, draw.choice([" ", ", "]).join(words[:at] + inner + words[at:]).title()))
     rows += [(500, None), (None, items[4][1]), (501, ""), (3, rows[3][1])]
 
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    words_of = lambda text: re.findall(r"[^\W_]+", (text or "").lower())
+
+    def shingles(text, n):
+        words = words_of(text)
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if words else set()
 
     expected = set()
     for i, text in rows:
         for k, item in items:
-            wanted = shingles(item)
-            if None not in (i, k) and wanted and 5 * len(wanted & shingles(text)) >= 4 * len(wanted):
+            n = min(5, len(words_of(item)))
+            wanted = shingles(item, n)
+            if None not in (i, k) and wanted and 5 * len(wanted & shingles(text, n)) >= 4 * len(wanted):
                 expected.add((i, k))
     item_table = spark.createDataFrame([(k, t, 1) for k, t in items], "item_id long, text string, doc_id int")
     found = [(r.doc_id, r.item_id) for r in find_items(table(spark, rows), item_table).collect()]
     assert len(found) == len(expected) > 20 and set(found) == expected
     assert find_items(table(spark, rows), item_table.where("false")).collect() == []
     assert find_items(table(spark, rows).where("false"), item_table).collect() == []
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    items = spark.createDataFrame(
+        [(1, "Forty-two"), (2, "Paris"), (3, "水的沸点是多少？"), (4, "東京"), (5, "one two three four five"), (6, "カレー"), (7, "two"), (7, "of one two three four")],
+        "item_id long, text string")
+    rows = [
+        (1, "They say the answer is forty two, as ever."),
+        (2, "two forty, and then parisian food in one place"),
+        (3, "考试的第一题：水的沸点是多少？请回答。"),
+        (4, "私は東京タワーでカレーライスを食べた"),
+        (5, "京東 is not it, PARIS is"),
+        (6, "now one two three four five follow"),
+        (7, "Paris"),
+        (8, "the sum of one two three four"),
+    ]
+    found = lambda **more: {(r.doc_id, r.item_id, r.n_words) for r in find_items(table(spark, rows), items, **more).collect()}
+    long = {(3, 3, 7), (6, 5, 5), (8, 7, 5)}
+    assert found() == long | {(1, 1, 2), (1, 7, 1), (2, 7, 1), (4, 4, 2), (4, 6, 3), (5, 2, 1), (6, 7, 1), (7, 2, 1)}
+    assert found(least_words=5) == long

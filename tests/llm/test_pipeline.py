@@ -31,7 +31,7 @@ def corpus(spark, tmp_path_factory):
     rows += [(90, None, None, None, None, None, None, None), (91, "", "en", "s", 0, "x", 1, 2), (None, made("en", 60), "en", "s", 9, "x", 1, 2)]
     folder = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(rows, COLUMNS).repartition(3).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, None), (3, "the")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folder, texts, shared
 
 
