@@ -30,6 +30,7 @@ SITE_RULES = (
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'>\s]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'>\s]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*['"]?([^"'>\s]+)"""
 
 
@@ -64,11 +65,44 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,allow:boolean>"))
 
 
+def without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.substring(path, 2, 1 << 30), "/")
+    last = F.element_at(steps, -1)
+
+    def step(taken: Column, name: Column) -> Column:
+        up = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(0)))
+        return F.when(name == "..", up).when(name == ".", taken).otherwise(F.concat(taken, F.array(name)))
+
+    taken = F.aggregate(steps, F.array().cast("array<string>"), step)
+    closing = F.when(last.isin(".", "..") & (F.size(taken) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"), closing)).otherwise(path)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The full address that ``target`` means on a page at ``base``; NULL for one without a host, such as ``mailto:``."""
+    scheme = F.regexp_extract(base, r"^([^:/?#]*:)//", 1)
+    site = F.regexp_extract(base, r"^[^:/?#]*://[^/?#]*", 0)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(base), r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    full = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:") | (site == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.rlike(r"^[?#]"), F.concat(site, path_of(base), target))
+            .otherwise(F.concat(site, folder, target)))
+    parts = r"(?s)^([^:]*://[^/?#]*)([^?#]*)(.*)$"
+    return F.concat(F.regexp_extract(full, parts, 1), without_dots(F.regexp_extract(full, parts, 2)), F.regexp_extract(full, parts, 3))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Redirects and canonical links (from_url, to_url) in the pages' own markup."""
-    found = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
-    to = F.when(F.col("to").startswith("/"), F.concat(F.lit("x://"), host_of(F.col("url")), F.col("to"))).otherwise(F.col("to"))
-    return pages.select("url", F.explode(found).alias("to")).where("to <> ''").select(F.col("url").alias("from_url"), to.alias("to_url"))
+    """Redirects and canonical links (from_url, to_url) in the pages' own markup, as full addresses."""
+    found = F.filter(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)), lambda to: to != "")
+    base = F.when(F.size("found") > 0, F.regexp_extract("html", _BASE, 1))
+    return (pages.select("url", "html", found.alias("found"))
+            .select("url", base.alias("base"), F.explode("found").alias("to"))
+            .withColumn("base", F.when(F.col("base") != "", resolved(F.col("base"), F.col("url"))))
+            .select(F.col("url").alias("from_url"), resolved(F.col("to"), F.coalesce("base", "url")).alias("to_url"))
+            .where("to_url is not null"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...], redirects: DataFrame | None = None) -> DataFrame:

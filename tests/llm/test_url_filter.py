@@ -1,4 +1,7 @@
-from claimspark.llm.url_filter import SITE_RULES, Rule, judge_pages
+import random
+from urllib.parse import urljoin
+
+from claimspark.llm.url_filter import SITE_RULES, Rule, judge_pages, page_links
 
 COLUMNS = "page_id long, url string, html string"
 
@@ -50,5 +53,34 @@ def test_aliases_follow_a_block_unless_one_of_them_is_allowed(spark):
     assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block"}
 
 
+def test_aliases_by_relative_targets(spark):
+    rules = (Rule("bad.test", "/", False), Rule("a.test", "/x/closed", False))
+    canonical = '<link rel="canonical" href="{}">'.format
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    rows = [
+        (1, "http://a.test/x/1", canonical("closed.html")),
+        (2, "http://a.test/x/2", refresh("//bad.test/2")),
+        (3, "http://a.test/y/3", canonical("../x/./closed.html")),
+        (4, "http://a.test/y/4", canonical("closed.html")),
+        (5, "http://a.test/y/5", '<base href="/x/">' + refresh("closed.html")),
+        (6, "http://a.test/y/6", canonical("go?to=http://bad.test/")),
+        (7, None, canonical("//bad.test/2")),
+        (8, "http://a.test/y/8", canonical("mailto:me@bad.test?see=http://bad.test/")),
+    ]
+    verdicts = {row[0]: row[4] for row in judged(spark, rows, rules)}
+    assert verdicts == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "block", 6: "allow", 7: "allow", 8: "allow"}
+
+
+def test_targets_resolve_as_in_a_browser(spark):
+    draw = random.Random(5)
+    bases = ["http://a.test", "https://a.test/", "http://a.test/b/c?q=/x/y#z", "http://a.test/b/c/"]
+    targets = ["/", "/d", "//e.test", "//e.test/f/g", "?q=1", "http://h.test/i", ".", "..", "./", "../"]
+    targets += ["/".join(draw.choice(["..", ".", "j", "k.html"]) for _ in range(draw.randint(1, 5))) for _ in range(40)]
+    rows = [(1, base, f'<link rel=canonical href="{to}">') for base in bases for to in targets]
+    plain = lambda url: url.rstrip("/")
+    found = sorted((r.from_url, plain(r.to_url)) for r in page_links(spark.createDataFrame(rows, COLUMNS)).collect())
+    assert found == sorted((base, plain(urljoin(base, to))) for base in bases for to in targets)
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == []
