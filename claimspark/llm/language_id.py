@@ -17,6 +17,8 @@ from claimspark.llm.batches import by_bytes, extended, with_columns
 DIMENSIONS = 1 << 13   # n-grams are hashed to so many columns
 CLUSTERS = 4           # centroids for each language
 SAMPLE = 400           # labelled texts that a language is learned from, at most
+DOUBT = 0.005          # share of a language's own texts that may be rejected
+CHANCE = 100           # n-grams at which chance keeps a text as far from its centroid as its language does
 UNKNOWN = "und"
 
 
@@ -44,8 +46,13 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def likeness(cosines: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Cosines made comparable between lengths: a text of few n-grams is far from any centroid by chance."""
+    return cosines * np.sqrt(1 + CHANCE / counts.sum(axis=1))
+
+
 class Model(NamedTuple):
-    """``centroids`` are unit vectors; ``reach`` is the least similarity at which one still counts."""
+    """``centroids`` are unit vectors; ``reach`` is the least likeness at which one still counts."""
 
     weights: np.ndarray
     labels: list[str]
@@ -59,17 +66,35 @@ class Model(NamedTuple):
         return best, np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
 
-def clustered(rows: np.ndarray, clusters: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids of the unit ``rows`` by k-means on cosines, and half the least cosine in each cluster."""
+def clustered(rows: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
+    """Unit centroids of the unit ``rows`` by k-means on cosines.
+
+    Clusters of under a hundredth of the rows are left out: a few texts in
+    another language would otherwise stand for this one.
+    """
     centroids = rows[:1]
     while len(centroids) < min(clusters, len(rows)):
         centroids = np.vstack([centroids, rows[(rows @ centroids.T).max(axis=1).argmin()]])
     for _ in range(rounds):
         own = (rows @ centroids.T).argmax(axis=1)
         centroids = unit_rows(np.vstack([rows[own == k].sum(axis=0) if (own == k).any() else c for k, c in enumerate(centroids)]))
-    cosines = rows @ centroids.T
-    own = cosines.argmax(axis=1)
-    return centroids, np.array([cosines[own == k, k].min() / 2 if (own == k).any() else 0 for k in range(len(centroids))])
+    sizes = np.bincount((rows @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[sizes >= len(rows) / 100]
+
+
+def least_likeness(counts: np.ndarray, weights: np.ndarray, parts: int = 4) -> float:
+    """The likeness that all but a share of ``DOUBT`` of a language's texts have to centroids learned without them."""
+    rows = unit_rows(counts * weights)
+    if len(rows) < 2:
+        return 0.5
+    part = np.arange(len(rows)) % parts
+    cosines = np.zeros(len(rows))
+    for k in np.unique(part):
+        cosines[part == k] = (rows[part == k] @ clustered(rows[part != k], CLUSTERS).T).max(axis=1)
+    found = likeness(cosines, counts)
+    low = np.quantile(found, DOUBT, method="lower")
+    # The lowest of a few texts is not yet the lowest there is.
+    return float(low - (np.median(found) - low) * min(1, 10 / len(rows)))
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
@@ -93,8 +118,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 
     def centre(group: pd.DataFrame) -> pd.DataFrame:
         rows = np.vstack([c for c in map(gram_counts, group["text"]) if c is not None])
-        centroids, reach = clustered(unit_rows(rows * weights), CLUSTERS)
-        return pd.DataFrame({"label": group["label"].iloc[0], "reach": reach, "centroid": [c.astype("<f4").tobytes() for c in centroids]})
+        centroids = clustered(unit_rows(rows * weights), CLUSTERS)
+        return pd.DataFrame({"label": group["label"].iloc[0], "reach": least_likeness(rows, weights), "centroid": [c.astype("<f4").tobytes() for c in centroids]})
 
     seen = taken.groupBy("label").applyInPandas(weigh, "label string, n bigint, holding binary").collect()
     holding = sum((np.frombuffer(r.holding, "<f4") for r in seen), np.zeros(DIMENSIONS, np.float32))
@@ -109,8 +134,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of each row of ``docs``, from the whole text alone.
 
     Adds lang_pred, score (the cosine to the nearest centroid, 0 to 1) and
-    rejected to the columns of ``docs``, in place of any so named. A text is rejected if it is farther from that centroid
-    than twice what the learned texts were. A NULL text or one without letters
+    rejected to the columns of ``docs``, in place of any so named. A text is
+    rejected if it is less like that centroid than nearly all of the language's
+    labelled texts are when they are left out of learning. A NULL text or one without letters
     gets ``und``, score 0, and is rejected, as is everything under a model
     that learned nothing. Repeated rows and NULL ids stay; an empty table gives
     no rows.
@@ -124,9 +150,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 known = np.array([c is not None for c in counts])
                 labels, scores, rejected = np.full(len(part), UNKNOWN, object), np.zeros(len(part)), np.ones(len(part), bool)
                 if known.any():
-                    best, cosines = model.nearest(np.vstack([c for c in counts if c is not None]))
+                    rows = np.vstack([c for c in counts if c is not None])
+                    best, cosines = model.nearest(rows)
                     labels[known], scores[known] = np.array(model.labels, object)[best], cosines
-                    rejected[known] = cosines < model.reach[best]
+                    rejected[known] = likeness(cosines, rows) < model.reach[best]
                 yield with_columns(part, {"lang_pred": pa.array(labels, pa.string()), "score": pa.array(scores), "rejected": pa.array(rejected)})
 
     return docs.mapInArrow(run, extended(docs.schema, "lang_pred string, score double, rejected boolean"))

@@ -66,6 +66,18 @@ def test_languages_of_unseen_texts(spark):
     assert identify(docs.where("false"), model).collect() == []
 
 
+def test_a_language_left_out_is_rejected(spark):
+    draw = random.Random(8)
+    made = lambda lang: " ".join(draw.choice(WORDS[lang].split()) for _ in range(draw.randint(20, 80)))
+    out, *known = WORDS
+    model = fit(spark.createDataFrame([(i, made(lang), lang) for i, lang in enumerate(known * 60)], "key long, text string, label string"))
+    asked = [(i, made(lang), lang) for i, lang in enumerate([*WORDS] * 50)]
+    rows = identify(spark.createDataFrame(asked, "doc_id long, text string, lang string"), model).collect()
+    rejected = Counter(r.lang for r in rows if r.rejected)
+    assert rejected[out] >= 48
+    assert all(rejected[lang] <= 2 for lang in known)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 24))
