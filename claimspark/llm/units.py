@@ -9,31 +9,57 @@ from itertools import chain
 import numpy as np
 
 
+class Growing:
+    """An array that takes more values at its end; its room doubles when it is full."""
+
+    def __init__(self, kind: type):
+        self._room = np.zeros(1024, kind)
+        self.size = 0
+
+    def extend(self, values: np.ndarray) -> None:
+        stop = self.size + len(values)
+        if stop > len(self._room):
+            room = np.zeros(max(stop, 2 * len(self._room)), self._room.dtype)
+            room[:self.size] = self.values
+            self._room = room
+        self._room[self.size:stop] = values
+        self.size = stop
+
+    @property
+    def values(self) -> np.ndarray:
+        return self._room[:self.size]
+
+
 class UnitEncoder:
     """Encodes texts by their units: the stretches between places that no token crosses.
 
     ``boundary`` matches such places; ``encode`` is the tokenizer's own batch
     call, so ids are the tokenizer's. Known units are kept until there are
-    ``most`` of them, then forgotten, which bounds the memory.
+    ``most`` of them, then forgotten, which bounds the memory. A call costs no
+    more for the units known before.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], boundary: re.Pattern[str] | None,
-                 most: int = 600_000):
+                 most: int = 600_000, at_once: int = 50_000):
         self._encode = encode
         self._split = boundary.split if boundary else lambda text: [text]
         self._most = most
+        self._at_once = at_once
         self._forget()
 
     def _forget(self) -> None:
         self._index: dict[str, int] = {}
-        self._ids = np.zeros(0, np.int32)
-        self._sizes = np.zeros(0, np.int64)
+        self._ids, self._starts, self._sizes = Growing(np.int32), Growing(np.int64), Growing(np.int64)
 
     def _learn(self, units: list[str]) -> None:
-        found = self._encode(units)
-        self._index.update(zip(units, range(len(self._index), len(self._index) + len(units))))
-        self._sizes = np.append(self._sizes, np.fromiter(map(len, found), np.int64, len(found)))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.int32))
+        for at in range(0, len(units), self._at_once):
+            part = units[at:at + self._at_once]
+            found = self._encode(part)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self._starts.extend(self._ids.size + np.cumsum(sizes) - sizes)
+            self._sizes.extend(sizes)
+            self._ids.extend(np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())))
+            self._index.update(zip(part, range(len(self._index), len(self._index) + len(part))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one flat array, and how many each text has."""
@@ -41,14 +67,13 @@ class UnitEncoder:
             self._forget()
         units = [self._split(text) for text in texts]
         flat = list(chain.from_iterable(units))
-        if new := [u for u in set(flat) if u not in self._index]:
+        if new := [u for u in dict.fromkeys(flat) if u not in self._index]:
             self._learn(new)
-        starts = np.cumsum(self._sizes) - self._sizes
         which = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
-        sizes = self._sizes[which]
+        sizes = self._sizes.values[which]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
-        ids = self._ids[np.repeat(starts[which] - (ends - sizes), sizes) + np.arange(total)]
+        ids = self._ids.values[np.repeat(self._starts.values[which] - (ends - sizes), sizes) + np.arange(total)]
         last = np.cumsum([len(u) for u in units], dtype=np.int64)
         upto = np.concatenate([[0], ends])[np.concatenate([[0], last])]
         return ids, np.diff(upto)
