@@ -24,7 +24,7 @@ from claimspark.llm.units import UnitEncoder
 from claimspark.session import materialize
 
 BLOCK = 4096          # ids in a block
-LANES = 1024          # blocks coded side by side
+LANES = 512           # blocks coded side by side
 SEEN_FROM = 64        # ids after which earlier ids of the block give the order-0 prediction
 WORD = 1 << 16
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
@@ -109,7 +109,7 @@ class Mixture:
         """Sort each lane's ids so far; equal ids form one run, whose length is their count."""
         self.seen = np.sort(history, axis=1)
         lanes, n = self.seen.shape
-        places = np.arange(n)
+        places = np.arange(n, dtype=np.int32)
         new = np.ones((lanes, n), bool)
         new[:, 1:] = self.seen[:, 1:] != self.seen[:, :-1]
         self.first = np.maximum.accumulate(np.where(new, places, 0), axis=1)
@@ -153,7 +153,7 @@ def _id_parts(ids: np.ndarray, bound: int) -> list[tuple[np.ndarray, int]]:
 def encode_blocks(ids: np.ndarray, bound: int) -> list[bytes]:
     """Code ``ids`` (a row a block, all below ``bound``)."""
     lanes, steps = ids.shape
-    ids = ids.astype(np.int64)
+    ids = ids.astype(np.int32, copy=False)
     model, coder = Mixture(lanes), RangeCoder(lanes)
     nothing, whole = np.zeros(lanes, np.int64), np.ones(lanes, np.int64)
     for t in range(steps):
@@ -163,12 +163,12 @@ def encode_blocks(ids: np.ndarray, bound: int) -> list[bytes]:
             keys = (model.seen + model.lane[:, None] * span).ravel()
             ahead = ids[:, t:2 * t]
             place = np.searchsorted(keys, (ahead + model.lane[:, None] * span).ravel()).reshape(ahead.shape)
-            place = np.minimum(place - model.lane[:, None] * t, t - 1)
+            place = np.minimum(place - model.lane[:, None] * t, t - 1).astype(np.int32)
             known = np.take_along_axis(model.seen, place, 1) == ahead
             first, run = np.take_along_axis(model.first, place, 1), np.take_along_axis(model.run, place, 1)
             begun = t
         model.look()
-        now = ids[:, t]
+        now = ids[:, t].astype(np.int64)
         counted = known[:, t - begun] if t >= SEEN_FROM else np.zeros(lanes, bool)
         order = np.where(model.named[0] == now, 0, np.where(model.named[1] == now, 1, np.where(counted, 2, 3)))
         size = model.now[model.lane, order]
@@ -192,7 +192,7 @@ def decode_blocks(blocks: list[bytes], steps: int, bound: int) -> np.ndarray:
         row[:len(block) // 2] = np.frombuffer(block, "<u2")
     model, coder = Mixture(lanes), RangeCoder(lanes, words)
     whole = np.ones(lanes, np.int64)
-    ids = np.zeros((lanes, steps), np.int64)
+    ids = np.zeros((lanes, steps), np.int32)
     for t in range(steps):
         if t >= SEEN_FROM and t & (t - 1) == 0:
             model.learn_counts(ids[:, :t])
@@ -230,7 +230,7 @@ def pack(ids: np.ndarray, bound: int) -> tuple[list[int], list[int], list[bytes]
     for at in range(0, len(ids), BLOCK * LANES):
         part = ids[at:at + BLOCK * LANES]
         rows = -(-len(part) // steps)
-        padded = np.zeros(rows * steps, np.int64)
+        padded = np.zeros(rows * steps, np.int32)
         padded[:len(part)] = part
         blocks += encode_blocks(padded.reshape(rows, steps), bound)
         counts += [min(steps, len(part) - row * steps) for row in range(rows)]
