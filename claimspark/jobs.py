@@ -25,6 +25,7 @@ from claimspark.operators import reports as R
 from claimspark.operators import versions as V
 from claimspark.operators import workflow as W
 from claimspark.plans import adjudication as ADJ
+from claimspark.plans import payments as PAY
 from claimspark.plans import store as STORE
 from claimspark.plans import valuation as PV
 from claimspark.plans.store import run_step
@@ -381,6 +382,18 @@ def adjudicate_entered_claims(spark: SparkSession, path: str, now: dt.datetime =
                     "approved"))
 
 
+def package_check_impact(spark: SparkSession, path: str) -> DataFrame:
+    """What switching on package quantity checks would change for the checked claims."""
+    return PV.package_check_impact(*_checked(spark, path))
+
+
+def pay_batch_runs(spark: SparkSession, path: str, budget: Decimal = Decimal("20000.00"), now: dt.datetime = NOW,
+                   run: str | None = None) -> DataFrame:
+    """Pay the processed claims of every batch run from ``budget``; the same ``run`` name pays nothing twice."""
+    t = tables(spark, path)
+    return _step(spark, "pay_batch_runs", run, lambda: PAY.pay_batch_runs(t, budget, now))["result"]
+
+
 # Intake -------------------------------------------------------------------------
 
 def check_codes(spark: SparkSession, path: str) -> DataFrame:

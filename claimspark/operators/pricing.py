@@ -112,8 +112,7 @@ def verify_packages(t: ClaimTables, claims: DataFrame | None = None) -> DataFram
     """
     claims = claims if claims is not None else t.current_claims()
     pk = t.small("billables", t.current("billables").filter(F.col("package_type") == "P").select("catalog_id", "parts"))
-    lines = (t.current_lines().filter(F.col("kind") == "service")
-             .join(claims.select("claim_id"), "claim_id", "left_semi").join(pk, "catalog_id"))
+    lines = t.current_lines(claims).filter(F.col("kind") == "service").join(pk, "catalog_id")
     comps = F.coalesce(F.col("components"), F.array())
     parts = F.coalesce(F.col("parts"), F.array())
     ok = F.lit(True)
@@ -145,9 +144,11 @@ def unit_prices(t: ClaimTables, claims: DataFrame, lines: DataFrame, verify_quan
     """Unit price per line: approved price; the asked price for claim origin (O); else a non-zero
     price-list override valid on the target date; else the catalogue price.
 
-    With ``verify_quantities`` a claim-origin flat package is capped at its
-    catalogue price and a list-priced bundle that fails
-    :func:`verify_packages` costs 0.
+    With ``verify_quantities`` service lines without an approved price are
+    checked as packages: a flat package of claim origin costs no more than
+    its catalogue price, if it has one, and a bundle of any other origin that
+    fails :func:`verify_packages` costs 0. ``unchecked_price`` then tells the
+    price without these checks.
     """
     fac = t.small("facilities", t.current("facilities").select("facility_id", "item_price_list_id", "service_price_list_id",
                                                "lab_price_list_id"))
@@ -177,11 +178,12 @@ def unit_prices(t: ClaimTables, claims: DataFrame, lines: DataFrame, verify_quan
     )
     if verify_quantities:
         pk = verify_packages(t, claims).select("line_id", F.col("matches").alias("_pk_ok"))
-        out = out.join(pk, "line_id", "left")
-        price = (F.when(F.col("price_approved").isNotNull(), F.col("price_approved"))
-                 .when((F.col("price_origin") == "O") & (F.col("package_type") == "F"),
-                       F.least("price_asked", "_cat_price"))
-                 .when((F.col("package_type") == "P") & (F.col("price_origin") == "P") & ~F.col("_pk_ok"), F.lit(0))
+        out = out.join(pk, "line_id", "left").withColumn("unchecked_price", price.cast("decimal(18,2)"))
+        checked = (F.col("kind") == "service") & F.col("price_approved").isNull()
+        own = F.col("price_origin").eqNullSafe("O")
+        dearer = (F.col("_cat_price") != 0) & (F.col("_cat_price") < first_nonzero("price_adjusted", "price_asked"))
+        price = (F.when(checked & own & (F.col("package_type") == "F") & dearer, F.col("_cat_price"))
+                 .when(checked & ~own & (F.col("package_type") == "P") & ~F.coalesce("_pk_ok", F.lit(False)), F.lit(0))
                  .otherwise(price))
     return out.withColumn("unit_price", price.cast("decimal(18,2)")).drop(
         "item_price_list_id", "service_price_list_id", "lab_price_list_id", "_plist", "_ekind", "_override",

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.config import DEFAULT, TRANSITIONS, Settings
+from claimspark.config import DEFAULT, REJECTED, TRANSITIONS, Settings
 from claimspark.functions.columns import round_money
 from claimspark.operators.versions import fresh_ids, snapshot_history
 from claimspark.sources.tables import ClaimTables
@@ -69,16 +70,33 @@ def flag_high_amounts(claims: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
                          .alias("flagged"))
 
 
+def judged_requests(requests: DataFrame, claims: DataFrame, rights: Sequence[int] | None = None) -> DataFrame:
+    """Requested moves with their current status, of which at most one a claim is allowed.
+
+    Of several moves that the workflow allows for one claim, the one to the
+    lowest status wins and the others are refused. A repeated request counts
+    once. Further columns of ``requests`` stay; their lowest values count.
+    """
+    extra = [c for c in requests.columns if c not in ("claim_id", "to_status")]
+    once = requests.groupBy("claim_id", "to_status").agg(F.min(F.struct(F.lit(0).alias("_"), *extra)).alias("_r"))
+    checked = check_transitions(once, claims, rights)
+    first = checked.filter("allowed").groupBy("claim_id").agg(F.min("to_status").alias("_first"))
+    return checked.join(first, "claim_id", "left").join(once, ["claim_id", "to_status"]).select(
+        "claim_id", "from_status", "to_status", (F.col("allowed") & (F.col("to_status") == F.col("_first"))).alias("allowed"),
+        *[F.col(f"_r.{c}").alias(c) for c in extra])
+
+
 def change_status(requests: DataFrame, t: ClaimTables, now: dt.datetime, cfg: Settings = DEFAULT,
                   rights: Sequence[int] | None = None) -> dict[str, DataFrame]:
     """Move claims under the transition table; a permitted move from 19 or 20 to 4 ends in 22
     (flagged) when the member checked in often or the claimed amount is high.
 
-    Refused requests keep the old status. Returns the history copies and new
+    Refused requests keep the old status; see :func:`judged_requests` for
+    several requests of one claim. Returns the history copies and new
     versions of changed claims and one result row per request.
     """
     claims = t.current_claims()
-    checked = check_transitions(requests, t.claims, rights)
+    checked = judged_requests(requests.select("claim_id", "to_status"), t.claims, rights)
     subject = claims.join(checked.filter("allowed").select("claim_id"), "claim_id", "left_semi")
     visits = flag_frequent_visits(subject, t.check_ins, cfg).select("claim_id", F.col("flagged").alias("_fv"))
     high = flag_high_amounts(subject, cfg).select("claim_id", F.col("flagged").alias("_hi"))
@@ -92,6 +110,46 @@ def change_status(requests: DataFrame, t: ClaimTables, now: dt.datetime, cfg: Se
     return {"claims": copies.unionByName(new_claim_versions(t.claims, moved, now)), "result": res}
 
 
+class Diversion(NamedTuple):
+    """A caller's rule for a move: claims that meet ``condition`` end in ``ends_in`` instead."""
+
+    from_status: int
+    to_status: int
+    condition: F.Column
+    ends_in: int
+
+
+def reject_claims(requests: DataFrame, t: ClaimTables, now: dt.datetime, diversions: Sequence[Diversion] = (),
+                  rights: Sequence[int] | None = None) -> dict[str, DataFrame]:
+    """Reject claims with a code and a note, keeping history.
+
+    ``requests`` has claim_id, code and note. One without a code is refused
+    (error ``code``), as is a move that the workflow doesn't list (error
+    ``transition``). ``diversions`` are read in order, their conditions on the
+    columns of claims, and the first that fits a claim's move decides where it
+    ends. Only claims that end rejected get the code and the note. Of several
+    requests for one claim, the one with the lowest code counts. One result
+    row per named current claim.
+    """
+    named = requests.groupBy("claim_id").agg(F.min_by(F.struct("code", "note"), F.struct(F.col("code").isNull(), "code", "note")).alias("_r"))
+    moves = check_transitions(named.withColumn("to_status", F.lit(REJECTED)), t.claims, rights)
+    asked = moves.join(named, "claim_id").join(t.current_claims().drop("status", "to_status", "from_status"), "claim_id")
+    ends_in = F.lit(None).cast("int")
+    for rule in reversed(diversions):
+        fits = (F.col("from_status") == rule.from_status) & (F.col("to_status") == rule.to_status) & rule.condition
+        ends_in = F.when(fits, rule.ends_in).otherwise(ends_in)
+    error = F.when(F.col("_r.code").isNull(), "code").when(~F.col("allowed"), "transition")
+    res = asked.withColumns({"error": error, "_ends": F.coalesce(ends_in, F.lit(REJECTED))}).withColumn(
+        "new_status", F.when(F.col("error").isNull(), F.col("_ends")).otherwise(F.col("from_status")))
+    rejected = F.col("error").isNull() & (F.col("new_status") == REJECTED)
+    res = res.select("claim_id", "new_status",
+                     F.when(rejected, F.col("_r.code")).otherwise(F.col("rejection_reason")).cast("int").alias("rejection_reason"),
+                     F.when(rejected, F.col("_r.note")).otherwise(F.col("rejection_note")).alias("rejection_note"), "error")
+    moved = res.filter("error is null").select("claim_id", F.col("new_status").alias("status"), "rejection_reason", "rejection_note")
+    copies, _ = snapshot_history(t.claims, t.claim_lines, moved, now)
+    return {"claims": copies.unionByName(new_claim_versions(t.claims, moved, now)), "result": res}
+
+
 def new_claim_versions(claims: DataFrame, updates: DataFrame, now: dt.datetime) -> DataFrame:
     """New live versions of claims with the columns of ``updates`` replaced."""
     cols = [c for c in updates.columns if c != "claim_id"]
@@ -105,9 +163,10 @@ def return_claims(requests: DataFrame, t: ClaimTables, now: dt.datetime) -> dict
     """Return claims to the facility (17) or resubmit them (20), recording a return row.
 
     ``requests`` has claim_id, to_status and reason (0 on resubmission).
-    Refused moves change nothing and add no return row.
+    Refused moves change nothing and add no return row; see
+    :func:`judged_requests` for several requests of one claim.
     """
-    checked = check_transitions(requests, t.claims).join(requests.select("claim_id", "reason"), "claim_id")
+    checked = judged_requests(requests.select("claim_id", "to_status", "reason"), t.claims)
     res = checked.select(
         "claim_id", F.when(F.col("allowed"), F.col("to_status")).otherwise(F.col("from_status")).alias("new_status"),
         F.col("to_status").alias("return_type"), F.col("reason").cast("int").alias("reason"),
@@ -179,26 +238,52 @@ def deliver_feedback(answers: DataFrame, t: ClaimTables, feedback: DataFrame, no
             "feedback": closed.unionByName(new.select(*feedback.columns)), "result": res}
 
 
+def edited_lines(t: ClaimTables, claims: DataFrame, edits: DataFrame, part_edits: DataFrame | None,
+                 now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The current lines of ``claims`` with reviewers' edits applied, and of these the lines that were edited.
+
+    ``edits`` has claim_id, line_id and any of price_approved, qty_approved,
+    status, rejection_reason and justification. ``part_edits`` has line_id,
+    component_id and any of qty_provided, qty_displayed and price_asked of a
+    package's components. NULL keeps the stored value. Of several edits of one
+    line or component, the lowest counts; edits of unknown ones change nothing.
+    """
+    cols = [c for c in ("price_approved", "qty_approved", "status", "rejection_reason", "justification") if c in edits.columns]
+    types = dict(t.claim_lines.dtypes)
+    lines = t.current_lines(claims)
+    e = edits.groupBy("claim_id", "line_id").agg(F.min(F.struct(*cols)).alias("_e"))
+    lines = lines.join(e, ["claim_id", "line_id"], "left")
+    edited = F.col("_e").isNotNull()
+    new = {c: F.coalesce(F.col(f"_e.{c}"), F.col(c)).cast(types[c]) for c in cols}
+    if part_edits is not None:
+        parts = [c for c in ("qty_provided", "qty_displayed", "price_asked") if c in part_edits.columns]
+        one = part_edits.groupBy("line_id", "component_id").agg(F.min(F.struct(*parts)).alias("_p"))
+        per_line = one.groupBy("line_id").agg(F.map_from_entries(F.collect_list(F.struct("component_id", "_p"))).alias("_parts"))
+        lines = lines.join(per_line, "line_id", "left")
+
+        def edited_part(part):
+            to = F.col("_parts")[part["component_id"]]
+            for c in parts:
+                part = part.withField(c, F.coalesce(to[c], part[c]))
+            return part
+
+        known = F.exists("components", lambda c: F.map_contains_key("_parts", c["component_id"]))
+        touched = F.coalesce(F.col("_parts").isNotNull() & known, F.lit(False))
+        new["components"] = F.when(touched, F.transform("components", edited_part)).otherwise(F.col("components")).cast(
+            types["components"])
+        edited = edited | touched
+    after = lines.withColumn("_edited", edited).withColumns(new).withColumn(
+        "validity_from", F.when(F.col("_edited"), _ts(now)).otherwise(F.col("validity_from")))
+    return after.select(*t.claim_lines.columns), after.filter("_edited").select(*t.claim_lines.columns)
+
+
 def apply_reviews(edits: DataFrame, t: ClaimTables, now: dt.datetime) -> dict[str, DataFrame]:
     """Apply reviewers' line edits and recompute approved; a claim left with no passed line is rejected.
 
-    ``edits`` has claim_id, line_id and any of price_approved, qty_approved,
-    status and rejection_reason.
+    ``edits`` are those of :func:`edited_lines`.
     """
-    ts = _ts(now)
-    cols = [c for c in ("price_approved", "qty_approved", "status", "rejection_reason", "justification")
-            if c in edits.columns]
-    lines = t.current_lines()
     edited_claims = edits.select("claim_id").distinct()
-    e = edits.select("claim_id", "line_id", *[F.col(c).alias(f"_e_{c}") for c in cols])
-    types = dict(t.claim_lines.dtypes)
-    changed = lines.join(e, ["claim_id", "line_id"])
-    for c in cols:
-        changed = changed.withColumn(c, F.coalesce(F.col(f"_e_{c}"), F.col(c)).cast(types[c]))
-    changed = changed.select(*t.claim_lines.columns).withColumn("validity_from", ts)
-    after = (lines.join(edited_claims, "claim_id", "left_semi")
-             .join(changed.select("claim_id", "line_id"), ["claim_id", "line_id"], "left_anti")
-             .unionByName(changed))
+    after, changed = edited_lines(t, edited_claims, edits, None, now)
     passed = after.filter((F.col("status") == 1) & (F.coalesce("rejection_reason", F.lit(0)) == 0))
     totals = passed.groupBy("claim_id").agg(
         F.sum(F.col("price_approved") * F.col("qty_approved")).alias("_a"), F.count(F.lit(1)).alias("_n"))

@@ -32,12 +32,10 @@ def run_step(spark: SparkSession, folder: str, compute: Callable[[], dict[str, D
         frames = compute()
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(os.path.join(folder, name))
-        spark.createDataFrame([(len(frames),)], "frames int").write.mode("overwrite").parquet(marker)
+        spark.createDataFrame([(name,) for name in frames], "frame string").write.mode("overwrite").parquet(marker)
         names = list(frames)
     else:
-        names = [n for n in ("claims", "claim_lines", "ledger", "claim_attachments", "result", "returns",
-                             "feedback", "files", "headers", "lines", "components")
-                 if path_exists(spark, os.path.join(folder, n))]
+        names = [row.frame for row in spark.read.parquet(marker).collect()]
     return {n: spark.read.parquet(os.path.join(folder, n)) for n in names}
 
 

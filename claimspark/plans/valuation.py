@@ -10,7 +10,8 @@ from claimspark.functions.columns import nz, round_money
 from claimspark.operators import pricing as P
 from claimspark.operators.validation import claim_category
 from claimspark.operators.folds import run_sorted_folds
-from claimspark.operators.valuation import FOLD_SCHEMA, PolicyValuer, policy_fold_step
+from claimspark.operators.valuation import (
+    FOLD_SCHEMA, TWO_WAY_SCHEMA, PolicyValuer, TwoWayValuer, policy_fold_step, two_way_fold_step)
 from claimspark.session import materialize
 from claimspark.sources.tables import ClaimTables
 
@@ -25,7 +26,8 @@ def priced_lines(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = No
 
 
 def valuation_inputs(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None,
-                     context_lines: DataFrame | None = None, ledger: DataFrame | None = None):
+                     context_lines: DataFrame | None = None, ledger: DataFrame | None = None,
+                     verify_quantities: bool = False):
     """Everything the waterfall needs before budgets are spent.
 
     Returns ``(lines, context, terms, caps)``: priced lines with the ceiling
@@ -35,7 +37,7 @@ def valuation_inputs(t: ClaimTables, claims: DataFrame, lines: DataFrame | None
     if lines is None:
         lines = t.current_lines(claims)
     ctx_lines = context_lines if context_lines is not None else lines
-    priced = priced_lines(t, claims, lines)
+    priced = priced_lines(t, claims, lines, verify_quantities)
     context = P.policy_context(t, claims, ctx_lines)
     terms = P.cost_sharing_terms(t, context, ledger)
     caps = P.claim_category_caps(t, context, claim_category(t, claims))
@@ -58,18 +60,24 @@ def without_replaced_rows(terms: DataFrame, claims: DataFrame, ledger: DataFrame
     """Take the stored ledger rows of earlier batch claims out of the prior use in ``terms``.
 
     These rows are closed when their claim is valued, and the fold counts the
-    new ones instead. Each (policy, claim) contributes one row to the running
-    sums, as wide as the fold's own groups.
+    new ones instead. A stored row counts for the member it names, as in the
+    prior use, even where the claim now names another. Each (policy, claim)
+    contributes a row per member to the running sums, so they are as wide as
+    the fold's own groups.
     """
     batch = claims.select("claim_id", "member_id", "date_claimed")
     stored = (ledger.filter(F.col("validity_to").isNull()).join(batch.select("claim_id"), "claim_id", "left_semi")
-              .select("policy_id", "claim_id", *[nz(c).alias(c) for c in P.LEDGER_SUMS]))
-    asked = terms.select("policy_id", "claim_id", *[F.lit(0).cast("decimal(18,2)").alias(c) for c in P.LEDGER_SUMS])
-    per = (stored.unionByName(asked).groupBy("policy_id", "claim_id").agg(*[F.sum(c).alias(c) for c in P.LEDGER_SUMS])
-           .join(batch, "claim_id"))
-
-    def earlier(*by: str):
-        return Window.partitionBy(*by).orderBy("date_claimed", "claim_id").rowsBetween(Window.unboundedPreceding, -1)
+              .select("policy_id", "claim_id", "member_id", *[nz(c).alias(c) for c in P.LEDGER_SUMS]))
+    asked = terms.select("policy_id", "claim_id").join(batch, "claim_id").select(
+        "policy_id", "claim_id", "member_id", *[F.lit(0).cast("decimal(18,2)").alias(c) for c in P.LEDGER_SUMS])
+    rows = stored.unionByName(asked)
+
+    def earlier(level: str, by: list[str]) -> DataFrame:
+        """Sums over the stored rows of the claims before each one, per policy or per member of it."""
+        window = Window.partitionBy(*by).orderBy("date_claimed", "claim_id").rowsBetween(Window.unboundedPreceding, -1)
+        return (rows.groupBy(*by, "claim_id").agg(*[F.sum(c).alias(c) for c in P.LEDGER_SUMS])
+                .join(batch.select("claim_id", "date_claimed"), "claim_id")
+                .select("claim_id", *by, *[F.sum(c).over(window).alias(f"_{level}_{c}") for c in P.LEDGER_SUMS]))
 
     def replaced(kind: str, term: str) -> F.Column:
         scoped = F.lit(None)
@@ -79,18 +87,26 @@ def without_replaced_rows(terms: DataFrame, claims: DataFrame, ledger: DataFrame
                 scoped = F.coalesce(F.when(chosen, F.col(f"_{level}_{kind}_{group}")), scoped)
         return nz(scoped)
 
-    sums = per.select("policy_id", "claim_id", *[
-        F.sum(c).over(earlier(*by)).alias(f"_{level}_{c}")
-        for level, by in (("ins", ("policy_id", "member_id")), ("pol", ("policy_id",))) for c in P.LEDGER_SUMS])
-    return terms.join(sums, ["policy_id", "claim_id"], "left").withColumns({
-        "ded_prior": round_money(F.col("ded_prior") - replaced("ded", "ded")),
-        "ceiling_prior": round_money(F.col("ceiling_prior") - replaced("rem", "ceiling"))}).select(terms.columns)
+    own_member = earlier("ins", ["policy_id", "member_id"]).join(batch.select("claim_id", "member_id"), ["claim_id", "member_id"])
+    return (terms.join(earlier("pol", ["policy_id"]), ["policy_id", "claim_id"], "left")
+            .join(own_member.drop("member_id"), ["policy_id", "claim_id"], "left")
+            .withColumns({"ded_prior": round_money(F.col("ded_prior") - replaced("ded", "ded")),
+                          "ceiling_prior": round_money(F.col("ceiling_prior") - replaced("rem", "ceiling"))})
+            .select(terms.columns))
 
 
-def value_in_order(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None,
-                   context_lines: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
-    """The waterfall of a batch, claims sharing a policy valued in claim order (fold per policy)."""
-    flagged, context, terms, caps = valuation_inputs(t, claims, lines, context_lines, ledger)
+FOLD_ORDER = ["date_claimed", "claim_id", "kind_order", "line_id"]
+
+
+def lines_to_value(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None,
+                   context_lines: DataFrame | None = None, ledger: DataFrame | None = None,
+                   verify_quantities: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The batch's priced lines with the terms and prior use their policies start from.
+
+    Returns ``(lines, terms, caps)``; the lines carry all that the fold per
+    policy reads.
+    """
+    flagged, context, terms, caps = valuation_inputs(t, claims, lines, context_lines, ledger, verify_quantities)
     terms = without_replaced_rows(terms, claims, t.ledger if ledger is None else ledger)
     order = claims.select("claim_id", "date_claimed")
     x = (flagged.join(terms, ["claim_id", "policy_id"])
@@ -98,12 +114,20 @@ def value_in_order(t: ClaimTables, claims: DataFrame, lines: DataFrame | None =
          .drop("date_claimed").join(order, "claim_id")
          .withColumn("kind_order", P.kind_order()))
     x = x.select("policy_id", "claim_id", "date_claimed", "member_id", "kind_order", "line_id", "kind",
-                 "qty_approved", "qty_provided", "unit_price", "limitation", "limitation_value", "excluded",
+                 "qty_approved", "qty_provided", "unit_price", *(["unchecked_price"] if verify_quantities else []),
+                 "limitation", "limitation_value", "excluded",
                  "price_origin", "deductible", "ded_prior", "ded_group", "ded_scope", "ceiling",
                  "ceiling_prior", "ceiling_group", "ceiling_scope", "hospital_visit",
                  nz("category_cap").alias("category_cap"))
-    valued = run_sorted_folds(x, ["policy_id"], "claim_id", ["date_claimed", "claim_id", "kind_order", "line_id"],
-                              PolicyValuer, policy_fold_step, FOLD_SCHEMA)
+    return x, terms, caps
+
+
+def value_in_order(t: ClaimTables, claims: DataFrame, lines: DataFrame | None = None,
+                   context_lines: DataFrame | None = None, ledger: DataFrame | None = None,
+                   verify_quantities: bool = False) -> DataFrame:
+    """The waterfall of a batch, claims sharing a policy valued in claim order (fold per policy)."""
+    x, terms, caps = lines_to_value(t, claims, lines, context_lines, ledger, verify_quantities)
+    valued = run_sorted_folds(x, ["policy_id"], "claim_id", FOLD_ORDER, PolicyValuer, policy_fold_step, FOLD_SCHEMA)
     out = valued.join(terms.select("claim_id", "policy_id", "member_id", "hospital_visit", "ceiling"),
                        ["claim_id", "policy_id"]).join(caps.select("claim_id", "policy_id", "category"),
                                                        ["claim_id", "policy_id"], "left")
@@ -112,6 +136,23 @@ def value_in_order(t: ClaimTables, claims: DataFrame, lines: DataFrame | None =
     return materialize(out, "valued_lines")
 
 
+def package_check_impact(t: ClaimTables, claims: DataFrame) -> DataFrame:
+    """What each claim of a batch is approved with and without package checks, and how many lines change price.
+
+    One pass per policy carries two sets of budgets side by side, so a claim
+    without packages may change as well. Amounts are NULL where a claim has
+    nothing to value.
+    """
+    x, _, _ = lines_to_value(t, claims, verify_quantities=True)
+    valued = run_sorted_folds(x, ["policy_id"], "claim_id", FOLD_ORDER, TwoWayValuer, two_way_fold_step, TWO_WAY_SCHEMA)
+    counted = lambda c: F.coalesce(F.sum(F.when(~F.col("excluded"), F.col(c))), F.lit(0))
+    per_claim = valued.groupBy("claim_id").agg(
+        round_money(counted("paid_unchecked")).alias("approved_now"), round_money(counted("paid")).alias("approved_checked"),
+        F.count_if("repriced").cast("int").alias("repriced_lines"))
+    return claims.select("claim_id").join(per_claim, "claim_id", "left").select(
+        "claim_id", "approved_now", "approved_checked", F.coalesce("repriced_lines", F.lit(0)).alias("repriced_lines"))
+
+
 def ledger_rows(valued: DataFrame) -> DataFrame:
     """One ledger row per (claim, policy): deducted and remunerated totals, IP or OP side, category totals."""
     hv = F.coalesce(F.col("hospital_visit"), F.lit(False))
@@ -130,5 +171,5 @@ def ledger_rows(valued: DataFrame) -> DataFrame:
     return out.select("claim_id", "policy_id", "member_id", *[round_money(c).alias(c) for c in money])
 
 
-__all__ = ["priced_lines", "valuation_inputs", "value_independently", "value_in_order", "ledger_rows",
+__all__ = ["priced_lines", "valuation_inputs", "value_independently", "value_in_order", "package_check_impact", "ledger_rows",
            "CATEGORY_CEILINGS"]

@@ -56,8 +56,6 @@ def work_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     """
     base = ensure_checkpoint_dir(spark)
     run = run or uuid.uuid4().hex[:12]
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, "claimspark", name, run)
 
 
