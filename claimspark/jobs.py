@@ -530,6 +530,13 @@ def ingest_attachments(spark: SparkSession, path: str, now: dt.datetime = NOW,
     return done.select("attachment_id", "accepted", "reason", "bytes", "storage_key")
 
 
+def store_attachment_files(spark: SparkSession, path: str, now: dt.datetime = NOW, root: str | None = None) -> DataFrame:
+    """Move attached documents into files below ``root``, and describe the files as read back."""
+    out = work_dir(spark, "store_attachment_files")
+    attachments = tables(spark, path).claim_attachments
+    return run_step(spark, f"{out}/rows", lambda: ATT.store_attachment_files(attachments, root or f"{out}/files", now))["result"]
+
+
 def export_attachments(spark: SparkSession, path: str) -> DataFrame:
     return ATT.export_attachments(tables(spark, path).claim_attachments)
 

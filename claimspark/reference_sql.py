@@ -589,3 +589,19 @@ WITH s AS (
 )
 SELECT claim_id, lines_paid, ledger_paid, header_paid, issues FROM i WHERE len(issues) > 0""",
 })
+
+QUERIES.update({
+    # Shares in whole millionths, as the division of whole cents cuts them off.
+    "pay_batch_runs": f"""
+WITH c AS (SELECT claim_id, batch_run_id AS run_id FROM claims WHERE validity_to IS NULL AND status = 8 AND batch_run_id IS NOT NULL),
+l AS (
+  SELECT c.claim_id, c.run_id, round(coalesce(price_approved, price_adjusted, price_asked, 0) * coalesce(qty_approved, qty_provided, 0), 2) AS due
+  FROM {CURRENT_LINES} x JOIN c USING (claim_id) WHERE coalesce(rejection_reason, 0) = 0),
+r AS (
+  SELECT run_id, CASE WHEN coalesce(sum(due), 0) <= 20000 THEN 1000000
+                      ELSE CAST(2000000 AS HUGEINT) * 1000000 // CAST(sum(due) * 100 AS HUGEINT) END AS millionths
+  FROM c LEFT JOIN l USING (claim_id, run_id) GROUP BY run_id)
+SELECT c.claim_id, c.run_id, CAST(r.millionths / 1000000 AS DECIMAL(7, 6)) AS ratio, coalesce(sum(l.due), 0) AS due,
+  coalesce(sum((CAST(r.millionths * CAST(l.due * 100 AS HUGEINT) AS HUGEINT) + 500000) // 1000000), 0) / 100 AS remunerated, 16 AS status
+FROM c JOIN r USING (run_id) LEFT JOIN l USING (claim_id, run_id) GROUP BY ALL""",
+})

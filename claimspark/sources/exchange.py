@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions.columns import round_money
@@ -30,6 +30,7 @@ CLAIM_XML_SCHEMA = (
     "ICDCode2:string, ICDCode3:string, ICDCode4:string, VisitType:string, GuaranteeNo:string>, "
     + ", ".join(f"{lst} struct<{el}:array<struct<{el}Code:string, {el}Price:string, {el}Quantity:string>>>"
                 for lst, el in LINE_ELEMENTS.values())
+    + ", _corrupt_record string"
 )
 
 
@@ -90,22 +91,46 @@ def export_claim_xml(t: ClaimTables, claims: DataFrame, path: str) -> DataFrame:
 
 
 def parse_claim_xml(xml: DataFrame, column: str = "xml") -> DataFrame:
-    """Parse ``<Claim>`` texts with the exchange schema; unreadable texts give a NULL ``Details``."""
-    return xml.select(F.from_xml(F.col(column), CLAIM_XML_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}).alias("doc"))
+    """Parse ``<Claim>`` texts with the exchange schema into ``doc``; other columns stay.
+
+    An unreadable text gives a ``doc`` with nothing but ``_corrupt_record``.
+    """
+    options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+    parsed = xml.withColumn("doc", F.from_xml(F.col(column), CLAIM_XML_SCHEMA, options))
+    damaged = F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull()
+    fields = [F.when(~damaged, F.col(f"doc.{c}")).alias(c) for c in ("Details", *[lst for lst, _ in LINE_ELEMENTS.values()])]
+    return parsed.withColumn("doc", F.struct(*fields, F.when(damaged, F.col(column)).alias("_corrupt_record"))).drop(column)
+
+
+def read_claim_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``<Claim>`` element of the XML files in ``folder``, as text: file (its name) and xml.
+
+    Files are cut at closing tags and never read whole. An element that lacks
+    its own ends where the next one begins, so it spoils no other.
+    """
+    opening = r"<Claim[\s>]"
+    parts = spark.read.text(folder, lineSep="</Claim>").select(
+        F.col("_metadata.file_name").alias("file"), F.split("value", f"(?={opening})").alias("parts"))
+    elements = parts.select("file", F.posexplode("parts").alias("at", "xml"), F.size("parts").alias("n"))
+    closing = F.when(F.col("at") == F.col("n") - 1, "</Claim>").otherwise("")
+    return elements.filter(F.col("xml").rlike(f"^{opening}")).select("file", F.concat("xml", closing).alias("xml"))
 
 
-def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> DataFrame:
+def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> tuple[DataFrame, DataFrame]:
     """Resolve imported claim documents against current rows.
 
     Returns per document its code, the lowest failing error (0 accepted):
     1 facility code unknown, 2 code already held or repeated in the input,
     3 member number unknown, 4 end before start, 6 zero or missing total,
     7 unknown item code, 8 unknown service code; -1 unreadable. Codes
-    compare exactly. Also carries the resolved header and lines for writing.
+    compare exactly; values that aren't dates or numbers count as missing.
+    Also carries the resolved header and lines for writing, and the other
+    columns of ``xml``.
     """
+    carried = [c for c in xml.columns if c != column]
     # Written once, so that a document keeps its number in every frame derived from it.
-    docs = materialize(parse_claim_xml(xml, column).select("doc.*").withColumn("_doc", F.monotonically_increasing_id()), "documents")
-    d = docs.select("_doc", "Details.*", *[F.col(f"{lst}.{el}").alias(f"_{kind}")
+    docs = materialize(parse_claim_xml(xml, column).select("doc.*", *carried).withColumn("_doc", F.monotonically_increasing_id()), "documents")
+    d = docs.select("_doc", F.col("_corrupt_record").isNotNull().alias("_damaged"), *carried, "Details.*", *[F.col(f"{lst}.{el}").alias(f"_{kind}")
                                             for kind, (lst, el) in LINE_ELEMENTS.items()])
     fac = t.small("facilities", t.current("facilities").select(F.col("code").alias("HFCode"), "facility_id")
                   .dropDuplicates(["HFCode"]))
@@ -130,12 +155,12 @@ def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> Dat
     bad = resolved.groupBy("_doc").agg(
         F.bool_or((F.col("kind") == "item") & F.col("catalog_id").isNull()).alias("_bad_item"),
         F.bool_or((F.col("kind") != "item") & F.col("catalog_id").isNull()).alias("_bad_service"))
-    start = F.to_date("StartDate", DATE_FORMAT)
-    end = F.to_date("EndDate", DATE_FORMAT)
-    total = F.col("Total").cast("decimal(18,2)")
+    day = lambda c: F.try_to_timestamp(F.col(c), F.lit(DATE_FORMAT)).cast("date")
+    start, end = day("StartDate"), day("EndDate")
+    total = F.col("Total").try_cast("decimal(18,2)")
     x = (d.join(fac, "HFCode", "left").join(mem, "CHFID", "left").join(held, "ClaimCode", "left")
          .join(repeats, "ClaimCode", "left").join(bad, "_doc", "left"))
-    error = (F.when(F.col("ClaimCode").isNull() & F.col("HFCode").isNull() & F.col("CHFID").isNull(), -1)
+    error = (F.when(F.col("_damaged"), -1)
              .when(F.col("facility_id").isNull(), 1)
              .when(F.coalesce("_held", F.lit(False)) | (F.col("_copies") > 1), 2)
              .when(F.col("member_id").isNull(), 3)
@@ -144,9 +169,9 @@ def import_claim_xml(xml: DataFrame, t: ClaimTables, column: str = "xml") -> Dat
              .when(F.coalesce("_bad_item", F.lit(False)), 7)
              .when(F.coalesce("_bad_service", F.lit(False)), 8)
              .otherwise(0))
-    return x.select("_doc", F.col("ClaimCode").alias("code"), error.alias("error"), "facility_id", "member_id",
-                    start.alias("date_from"), end.alias("date_to"), F.to_date("ClaimDate", DATE_FORMAT)
-                    .alias("date_claimed"), F.col("ICDCode").cast("bigint").alias("icd_id"), total.alias("claimed"),
+    return x.select("_doc", *carried, F.col("ClaimCode").alias("code"), error.alias("error"), "facility_id", "member_id",
+                    start.alias("date_from"), end.alias("date_to"), day("ClaimDate").alias("date_claimed"),
+                    F.col("ICDCode").try_cast("bigint").alias("icd_id"), total.alias("claimed"),
                     F.col("VisitType").alias("visit_type")), resolved
 
 
@@ -157,12 +182,12 @@ def imported_rows(t: ClaimTables, checked: DataFrame, resolved: DataFrame, now:
     heads = new_ids(ok, "_doc", t.claims, "claim_id", out="claim_id")
     claims = heads.select(
         *[F.col(c) if c in heads.columns else F.lit(None).cast(tp).alias(c) for c, tp in t.claims.dtypes])
-    claims = claims.withColumns({"uuid": F.md5(F.concat(F.lit("claim:"), F.col("code"))),
+    claims = claims.withColumns({"uuid": F.md5(F.concat(F.lit("claim:"), F.col("claim_id").cast("string"))),
                                  "status": F.lit(2), "review_status": F.lit(1), "feedback_status": F.lit(1),
                                  "feedback_available": F.lit(False), "validity_from": ts})
     lines = resolved.join(heads.select("_doc", "claim_id"), "_doc").select(
-        "claim_id", "kind", "catalog_id", F.col("qty").cast("decimal(18,2)").alias("qty_provided"),
-        F.coalesce(F.col("price").cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")).alias("price_asked"))
+        "claim_id", "kind", "catalog_id", F.col("qty").try_cast("decimal(18,2)").alias("qty_provided"),
+        F.coalesce(F.col("price").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")).alias("price_asked"))
     lines = lines.select(*[F.col(c) if c in lines.columns else F.lit(None).cast(tp).alias(c)
                            for c, tp in t.claim_lines.dtypes])
     lines = fresh_ids(lines.drop("line_id"), t.claim_lines, "line_id", t.claims).withColumns(
