@@ -604,4 +604,10 @@ r AS (
 SELECT c.claim_id, c.run_id, CAST(r.millionths / 1000000 AS DECIMAL(7, 6)) AS ratio, coalesce(sum(l.due), 0) AS due,
   coalesce(sum((CAST(r.millionths * CAST(l.due * 100 AS HUGEINT) AS HUGEINT) + 500000) // 1000000), 0) / 100 AS remunerated, 16 AS status
 FROM c JOIN r USING (run_id) LEFT JOIN l USING (claim_id, run_id) GROUP BY ALL""",
+
+    "store_attachment_files": """
+WITH a AS (SELECT attachment_id, claim_id, try(from_base64(document)) AS payload FROM claim_attachments
+           WHERE validity_to IS NULL AND general_type = 'FILE')
+SELECT attachment_id, '2025/01/01/' || claim_id || '/' || attachment_id AS url, octet_length(payload) AS bytes, sha256(payload) AS sha256
+FROM a WHERE payload IS NOT NULL""",
 })

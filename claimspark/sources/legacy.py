@@ -58,13 +58,14 @@ COMPONENT_TABLES = {
 
 
 def read_renamed(spark: SparkSession, folder: str, table: str, columns: dict[str, str]) -> DataFrame:
-    """A Parquet table with its columns under today's names; columns that the file lacks are left out.
+    """A Parquet table with its columns under today's names; columns that the file lacks are NULL.
 
     Old databases differ in the case of column names, so names compare without it.
     """
     rows = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
     stored = {c.lower(): c for c in rows.columns}
-    return rows.select(*[F.col(f"`{stored[old.lower()]}`").alias(new) for new, old in columns.items() if old.lower() in stored])
+    return rows.select(*[(F.col(f"`{stored[old.lower()]}`") if old.lower() in stored else F.lit(None)).alias(new)
+                         for new, old in columns.items()])
 
 
 def _typed(rows: DataFrame, table: str) -> DataFrame:
@@ -82,12 +83,13 @@ def legacy_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The three old line tables as one table of lines, all versions, services with their components.
 
     Each table numbers its own rows, so a line is known by kind and line_id.
-    Rows and components delivered twice count once.
+    Rows and components delivered twice count once; the closed copies of a
+    line may repeat the ids of its components.
     """
     parts = None
     for kind, (table, columns) in COMPONENT_TABLES.items():
-        rows = read_renamed(spark, folder, table, columns).dropDuplicates(["component_id"]).withColumn("kind", F.lit(kind))
-        parts = rows if parts is None else parts.unionByName(rows, allowMissingColumns=True)
+        rows = read_renamed(spark, folder, table, columns).dropDuplicates(["line_id", "component_id"]).withColumn("kind", F.lit(kind))
+        parts = rows if parts is None else parts.unionByName(rows)
     entry = F.struct("component_id", "kind", "catalog_id", "qty_provided", "qty_displayed", "price_asked")
     per_line = parts.groupBy("line_id").agg(F.sort_array(F.collect_list(entry)).alias("components"))
     lines = None

@@ -1,6 +1,6 @@
 """Claim versions read as a stream and upserted into one current row per claim (by uuid).
 
-Each micro-batch stores the versions it has not seen (by row id), then
+Each micro-batch stores the versions it has not seen (by id and period), then
 recomputes the target row of every uuid it touched from the stored
 versions: the live row (no ``legacy_id``) gives claim id and status, a set
 ``validity_to`` on it marks the claim deleted, and ``versions`` counts all
@@ -22,6 +22,7 @@ from claimspark.streaming.check_ins import _exists
 
 
 BUCKETS = 64
+VERSION = ["claim_id", "validity_from", "validity_to"]
 
 
 def claim_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -31,7 +32,7 @@ def claim_stream(spark: SparkSession, source: str) -> DataFrame:
 def merge_rows(versions: DataFrame) -> DataFrame:
     """Target rows from a set of versions: one per uuid with a live row."""
     live = (versions.filter(F.col("legacy_id").isNull())
-            .groupBy("uuid").agg(F.max(F.struct("validity_from", "claim_id", "status", "validity_to")).alias("_l")))
+            .groupBy("uuid").agg(F.max(F.struct("validity_from", "validity_to", "claim_id", "status")).alias("_l")))
     counts = versions.groupBy("uuid").agg(F.countDistinct("claim_id").alias("versions"))
     return live.join(counts, "uuid").select(
         "uuid", F.col("_l.claim_id").alias("claim_id"), F.col("_l.status").alias("status"), "versions",
@@ -46,12 +47,15 @@ def merge_batch(out: str):
         spark = batch.sparkSession
         # All versions of a claim share its uuid, so they share a bucket: a batch
         # reads back only the buckets it touches.
-        keyed = batch.dropDuplicates(["claim_id"]).withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.lit(BUCKETS)))
+        # A live row keeps its id when it changes, so a version is known by its period as well.
+        keyed = batch.dropDuplicates(VERSION).withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.lit(BUCKETS)))
         buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
         fresh = keyed
         if _exists(spark, stored_path):
             stored = spark.read.parquet(stored_path).filter(F.col("bucket").isin(buckets))
-            fresh = keyed.join(stored.select("claim_id", "bucket"), ["claim_id", "bucket"], "left_anti")
+            known = stored.select("bucket", *[F.col(c).alias(f"_{c}") for c in VERSION])
+            same = [keyed[c].eqNullSafe(known[f"_{c}"]) for c in VERSION]
+            fresh = keyed.join(known, [keyed["bucket"] == known["bucket"], *same], "left_anti")
         fresh.write.mode("append").partitionBy("bucket").parquet(stored_path)
         touched = batch.select("uuid").distinct()
         stored = spark.read.parquet(stored_path).filter(F.col("bucket").isin(buckets))

@@ -42,14 +42,16 @@ def test_equal_imported_lines_both_stay_and_codes_keep_their_blanks(spark, small
 def test_rows_that_a_batch_replaces_do_not_count_as_prior_use(spark):
     """A ceiling of 100, claims of 60 and 60, stored rows of 60 and 40: the second claim starts from nothing stored."""
     day = dt.date(2024, 5, 1)
-    claims = spark.createDataFrame([(1, 7, day), (2, 7, day)], "claim_id long, member_id long, date_claimed date")
+    claims = spark.createDataFrame([(1, 7, day), (2, 7, day), (4, 8, day)], "claim_id long, member_id long, date_claimed date")
     sums = "ded_g decimal(18,2), ded_ip decimal(18,2), ded_op decimal(18,2), rem_g decimal(18,2), rem_ip decimal(18,2), rem_op decimal(18,2)"
     ledger = spark.createDataFrame(
-        [(5, c, None, None, None, None, Decimal(v), None, Decimal(v)) for c, v in ((1, 60), (2, 40), (3, 9))],
-        f"policy_id long, claim_id long, validity_to timestamp_ntz, {sums}")
+        [(5, c, 7, None, None, None, None, Decimal(v), None, Decimal(v)) for c, v in ((1, 60), (2, 40), (3, 9))]
+        # A row without a member never counted for one, so it isn't taken out either.
+        + [(5, 1, None, None, None, None, None, Decimal(30), None, Decimal(30))],
+        f"policy_id long, claim_id long, member_id long, validity_to timestamp_ntz, {sums}")
     terms = spark.createDataFrame(
-        [(c, 5, Decimal(0), "g", None, Decimal(prior), "g", scope) for c, prior, scope in ((1, 49, "policy"), (2, 69, "insuree"))],
+        [(c, 5, Decimal(0), "g", None, Decimal(prior), "g", scope) for c, prior, scope in ((1, 49, "policy"), (2, 69, "insuree"), (4, 139, "policy"))],
         "claim_id long, policy_id long, ded_prior decimal(18,2), ded_group string, ded_scope string, "
         "ceiling_prior decimal(18,2), ceiling_group string, ceiling_scope string")
     found = {r.claim_id: r.ceiling_prior for r in without_replaced_rows(terms, claims, ledger).collect()}
-    assert found == {1: 49, 2: 9}
+    assert found == {1: 49, 2: 9, 4: 9}
