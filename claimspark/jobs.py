@@ -150,6 +150,11 @@ def as_of_join(spark: SparkSession, path: str) -> DataFrame:
     return out.select("claim_id", "version_id", "level")
 
 
+def claim_audit_trail(spark: SparkSession, path: str) -> DataFrame:
+    """Every change made to a claim, for auditors."""
+    return V.audit_trail(tables(spark, path).claims)
+
+
 # Search -----------------------------------------------------------------------
 
 def filter_claims(spark: SparkSession, path: str, criteria: Q.ClaimCriteria | None = None) -> DataFrame:

@@ -153,6 +153,8 @@ def operational_indicators(t: ClaimTables, year: int, region_id: int = 0, month:
     first service line. Paid sums the passed lines of valuated claims.
     Totals per facility, per month and overall come from a rollup; months and
     facilities without data get a ``NO_DATA`` row. Quarter overrides month.
+    A claim counts only if, of its item lines and of its service lines, where
+    it has any, one at least names no product or a current one.
     """
     if not 2010 <= year <= 2099:
         raise ReportParameterError("year must be between 2010 and 2099")
@@ -167,6 +169,11 @@ def operational_indicators(t: ClaimTables, year: int, region_id: int = 0, month:
               .join(members, "member_id", "left_semi").join(t.small("facilities", fac), "facility_id"))
     products = t.small("products", t.current("products").select("product_id", F.col("code").alias("product_code")))
     lines = t.current_lines(claims)
+    open_product = F.col("product_id").isNull() | F.col("_open").isNotNull()
+    closed = (lines.filter(F.col("kind").isin("item", "service"))
+              .join(products.select("product_id", F.lit(True).alias("_open")), "product_id", "left")
+              .groupBy("claim_id", "kind").agg(F.bool_or(open_product).alias("_ok")).filter("not _ok"))
+    claims = claims.join(closed.select("claim_id"), "claim_id", "left_anti")
     first = (lines.filter(F.col("product_id").isNotNull() & F.col("kind").isin("item", "service"))
              .join(products.select("product_id"), "product_id", "left_semi")
              .groupBy("claim_id").agg(F.min(F.struct(F.when(F.col("kind") == "item", 0).otherwise(1).alias("k"),

@@ -8,8 +8,9 @@ whose ``validity_to`` is set was deleted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions.ranking import global_position
@@ -147,3 +148,27 @@ def replace_rows(table: DataFrame, changed: DataFrame, key: list[str]) -> DataFr
     old = table.filter(F.col("validity_to").isNotNull())
     kept = cur.join(changed.select(*key).distinct(), key, "left_anti")
     return old.unionByName(kept).unionByName(changed.select(*table.columns))
+
+
+AUDITED = ("status", "category", "claimed", "approved", "rejection_reason", "review_status", "feedback_status")
+
+
+def audit_trail(claims: DataFrame, fields: Sequence[str] = AUDITED) -> DataFrame:
+    """Every change of ``fields`` between one version of a claim and the next, with its values before and after.
+
+    Closed copies come in the order of ``validity_from``, then id, and the
+    live row last. A deleted live row adds a row with the field ``deleted``.
+    Values are text; NULL is a value like others.
+    """
+    live = F.col("legacy_id").isNull()
+    history = Window.partitionBy("_live").orderBy("_last", "validity_from", "claim_id")
+    text = [F.col(c).cast("string").alias(c) for c in fields]
+    rows = claims.select("claim_id", F.coalesce("legacy_id", "claim_id").alias("_live"), live.alias("_last"), "validity_from", "validity_to", *text)
+    rows = rows.withColumn("_before", F.lag(F.struct(*fields)).over(history))
+    change = lambda field, at, old, new: F.struct(F.lit(field).alias("field"), at.alias("changed_at"), old.alias("old_value"), new.alias("new_value"))
+    nothing = F.lit(None).cast("string")
+    changes = [F.when(F.col("_before").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")),
+                      change(c, F.col("validity_from"), F.col(f"_before.{c}"), F.col(c))) for c in fields]
+    deleted = F.when(F.col("_last") & F.col("validity_to").isNotNull(), change("deleted", F.col("validity_to"), nothing, nothing))
+    return rows.select(F.col("_live").alias("claim_id"), F.col("claim_id").alias("version_id"),
+                       F.explode(F.array_compact(F.array(*changes, deleted))).alias("c")).select("claim_id", "version_id", "c.*")

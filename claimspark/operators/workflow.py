@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.config import DEFAULT, REJECTED, TRANSITIONS, Settings
+from claimspark.config import BYPASSED, DEFAULT, DELIVERED, NOT_SELECTED, REJECTED, TRANSITIONS, Settings
 from claimspark.functions.columns import round_money
 from claimspark.operators.versions import fresh_ids, snapshot_history
 from claimspark.sources.tables import ClaimTables
@@ -180,11 +180,13 @@ def return_claims(requests: DataFrame, t: ClaimTables, now: dt.datetime) -> dict
             "result": res}
 
 
-def mark_claims(t: ClaimTables, marks: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
+def mark_claims(t: ClaimTables, marks: DataFrame, now: dt.datetime, prompts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Set review or feedback statuses (select, skip, bypass, deliver), keeping history.
 
     ``marks`` has claim_id and any of review_status and feedback_status;
-    NULL keeps the stored value.
+    NULL keeps the stored value. With the table of feedback ``prompts``, the
+    open ones of claims whose feedback is now skipped, bypassed or delivered
+    are closed.
     """
     cur = t.current_claims().select("claim_id", F.col("review_status").alias("_rs"),
                                     F.col("feedback_status").alias("_fs"))
@@ -193,7 +195,9 @@ def mark_claims(t: ClaimTables, marks: DataFrame, now: dt.datetime) -> dict[str,
     fs = F.coalesce(F.col("feedback_status"), F.col("_fs")) if "feedback_status" in marks.columns else F.col("_fs")
     res = m.select("claim_id", rs.cast("int").alias("review_status"), fs.cast("int").alias("feedback_status"))
     copies, _ = snapshot_history(t.claims, t.claim_lines, res, now)
-    return {"claims": copies.unionByName(new_claim_versions(t.claims, res, now)), "result": res}
+    changes = {"claims": copies.unionByName(new_claim_versions(t.claims, res, now)), "result": res}
+    settled = res.filter(F.col("feedback_status").isin(NOT_SELECTED, DELIVERED, BYPASSED))
+    return changes if prompts is None else changes | {"prompts": closed_prompts(prompts, settled, now)}
 
 
 def review_selection(claims: DataFrame, amount: str = "10000.00") -> DataFrame:
@@ -209,33 +213,45 @@ def review_selection(claims: DataFrame, amount: str = "10000.00") -> DataFrame:
     return review.unionByName(feedback)
 
 
-def deliver_feedback(answers: DataFrame, t: ClaimTables, feedback: DataFrame, now: dt.datetime) -> dict[str, DataFrame]:
-    """Upsert one survey per claim, moving any earlier one to history, and mark feedback delivered.
+SURVEY_FIELDS = ("officer_id", "assessment", "care_rendered", "payment_asked", "drug_prescribed", "drug_received")
 
-    ``answers`` has claim_id and the survey fields; a claim named twice keeps
-    its lowest-ranked answer only.
+
+def delivered_surveys(answers: DataFrame, feedback: DataFrame, now: dt.datetime) -> DataFrame:
+    """The changed rows of ``feedback``: one new survey per answered claim, and its earlier ones closed.
+
+    ``answers`` has claim_id and survey fields; a claim named twice keeps its
+    lowest-ranked answer only.
     """
-    ts = _ts(now)
-    fields = [c for c in ("officer_id", "assessment", "care_rendered", "payment_asked", "drug_prescribed",
-                          "drug_received") if c in answers.columns]
-    one = (answers.groupBy("claim_id").agg(F.min(F.struct(*fields)).alias("_a"))
-           .select("claim_id", *[F.col(f"_a.{c}").alias(c) for c in fields]))
-    one = one.join(t.current_claims().select("claim_id"), "claim_id", "left_semi")
-    old = feedback.filter(F.col("validity_to").isNull()).join(one.select("claim_id"), "claim_id", "left_semi")
-    closed = old.withColumn("validity_to", ts)
-    new = fresh_ids(one.select("claim_id", *fields), feedback, "feedback_id", t.claims)
+    fields = [c for c in SURVEY_FIELDS if c in answers.columns]
+    one = answers.groupBy("claim_id").agg(F.min(F.struct(*fields)).alias("_a")).select("claim_id", "_a.*")
+    closed = (feedback.filter(F.col("validity_to").isNull()).join(one.select("claim_id"), "claim_id", "left_semi")
+              .withColumn("validity_to", _ts(now)).select(*feedback.columns))
+    new = fresh_ids(one, feedback, "feedback_id")
     new = new.select(*[F.col(c) if c in new.columns else F.lit(None).cast(tp).alias(c) for c, tp in feedback.dtypes])
-    new = new.withColumns({"feedback_date": ts, "validity_from": ts})
-    upd = one.select("claim_id", F.lit(8).alias("feedback_status"), F.lit(True).alias("feedback_available"))
+    return closed.unionByName(new.withColumns({"feedback_date": _ts(now), "validity_from": _ts(now)}))
+
+
+def deliver_feedback(answers: DataFrame, t: ClaimTables, feedback: DataFrame, now: dt.datetime,
+                     prompts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Upsert one survey per current claim, moving any earlier one to history, and mark feedback delivered.
+
+    ``answers`` are those of :func:`delivered_surveys`. With the table of
+    ``prompts``, the open ones of answered claims are closed.
+    """
+    answers = answers.join(t.current_claims().select("claim_id"), "claim_id", "left_semi")
+    rows = delivered_surveys(answers, feedback, now)
+    upd = answers.select("claim_id").distinct().select("claim_id", F.lit(8).alias("feedback_status"), F.lit(True).alias("feedback_available"))
     copies, _ = snapshot_history(t.claims, t.claim_lines, upd, now)
-    surveys = (feedback.filter(F.col("validity_to").isNull()).join(one.select("claim_id"), "claim_id", "left_anti")
-               .select("claim_id").unionByName(new.select("claim_id"))
-               .join(one.select("claim_id"), "claim_id", "left_semi")
-               .groupBy("claim_id").agg(F.count(F.lit(1)).cast("int").alias("surveys")))
-    res = upd.join(surveys, "claim_id", "left").select(
-        "claim_id", "feedback_status", "feedback_available", F.coalesce("surveys", F.lit(0)).alias("surveys"))
-    return {"claims": copies.unionByName(new_claim_versions(t.claims, upd, now)),
-            "feedback": closed.unionByName(new.select(*feedback.columns)), "result": res}
+    surveys = rows.filter(F.col("validity_to").isNull()).groupBy("claim_id").agg(F.count(F.lit(1)).cast("int").alias("surveys"))
+    changes = {"claims": copies.unionByName(new_claim_versions(t.claims, upd, now)), "feedback": rows,
+               "result": upd.join(surveys, "claim_id")}
+    return changes if prompts is None else changes | {"prompts": closed_prompts(prompts, upd, now)}
+
+
+def closed_prompts(prompts: DataFrame, claims: DataFrame, now: dt.datetime) -> DataFrame:
+    """The open feedback prompts of ``claims``, closed at ``now``."""
+    return (prompts.filter(F.col("validity_to").isNull()).join(claims.select("claim_id"), "claim_id", "left_semi")
+            .withColumn("validity_to", _ts(now)).select(*prompts.columns))
 
 
 def edited_lines(t: ClaimTables, claims: DataFrame, edits: DataFrame, part_edits: DataFrame | None,

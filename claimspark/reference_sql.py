@@ -610,4 +610,19 @@ WITH a AS (SELECT attachment_id, claim_id, try(from_base64(document)) AS payload
            WHERE validity_to IS NULL AND general_type = 'FILE')
 SELECT attachment_id, '2025/01/01/' || claim_id || '/' || attachment_id AS url, octet_length(payload) AS bytes, sha256(payload) AS sha256
 FROM a WHERE payload IS NOT NULL""",
+
+    "claim_audit_trail": """
+WITH v AS (
+  SELECT coalesce(legacy_id, claim_id) AS claim_id, claim_id AS version_id, legacy_id IS NULL AS live, validity_from, validity_to,
+    unnest([{'field': 'status', 'v': CAST(status AS VARCHAR)}, {'field': 'category', 'v': category},
+      {'field': 'claimed', 'v': CAST(claimed AS VARCHAR)}, {'field': 'approved', 'v': CAST(approved AS VARCHAR)},
+      {'field': 'rejection_reason', 'v': CAST(rejection_reason AS VARCHAR)}, {'field': 'review_status', 'v': CAST(review_status AS VARCHAR)},
+      {'field': 'feedback_status', 'v': CAST(feedback_status AS VARCHAR)}]) AS f
+  FROM claims),
+w AS (
+  SELECT *, lag(f.v) OVER h AS old_value, row_number() OVER h AS turn FROM v
+  WINDOW h AS (PARTITION BY claim_id, f.field ORDER BY live, validity_from, version_id))
+SELECT claim_id, version_id, f.field AS field, validity_from AS changed_at, old_value, f.v AS new_value
+FROM w WHERE turn > 1 AND old_value IS DISTINCT FROM f.v
+UNION ALL SELECT claim_id, claim_id, 'deleted', validity_to, NULL, NULL FROM claims WHERE legacy_id IS NULL AND validity_to IS NOT NULL""",
 })

@@ -145,6 +145,11 @@ FEEDBACK_DDL = (
     "validity_from TIMESTAMP_NTZ,validity_to TIMESTAMP_NTZ,legacy_id BIGINT"
 )
 
+PROMPTS_DDL = (
+    "prompt_id BIGINT,claim_id BIGINT,officer_id BIGINT,phone STRING,prompt_date DATE,"
+    "validity_from TIMESTAMP_NTZ,validity_to TIMESTAMP_NTZ,legacy_id BIGINT"
+)
+
 
 def struct_of(table: str) -> T.StructType:
     """The declared StructType of a table."""
