@@ -18,6 +18,7 @@ from claimspark.operators import amounts as A
 from claimspark.operators import intake as I
 from claimspark.operators import finance as FIN
 from claimspark.operators import indicators as K
+from claimspark.operators import oversight as OV
 from claimspark.operators import search as Q
 from claimspark.operators import validation as VAL
 from claimspark.operators import pricing as P
@@ -588,3 +589,22 @@ def facility_cost_index(spark: SparkSession, path: str) -> DataFrame:
 
 def remaining_cover(spark: SparkSession, path: str, day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     return FIN.remaining_cover(tables(spark, path), day)
+
+
+# Oversight ---------------------------------------------------------------------
+
+def double_billing(spark: SparkSession, path: str) -> DataFrame:
+    return OV.double_billing(tables(spark, path))
+
+
+def readmissions(spark: SparkSession, path: str) -> DataFrame:
+    return OV.readmissions(tables(spark, path))
+
+
+def processing_backlog(spark: SparkSession, path: str, first: dt.date = dt.date(2021, 1, 1),
+                       last: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    return OV.processing_backlog(tables(spark, path), first, last)
+
+
+def disease_alerts(spark: SparkSession, path: str, first: dt.date = dt.date(2021, 3, 1)) -> DataFrame:
+    return OV.disease_alerts(tables(spark, path), first)

@@ -625,4 +625,40 @@ w AS (
 SELECT claim_id, version_id, f.field AS field, validity_from AS changed_at, old_value, f.v AS new_value
 FROM w WHERE turn > 1 AND old_value IS DISTINCT FROM f.v
 UNION ALL SELECT claim_id, claim_id, 'deleted', validity_to, NULL, NULL FROM claims WHERE legacy_id IS NULL AND validity_to IS NOT NULL""",
+
+    "double_billing": f"""
+WITH c AS (SELECT *, greatest(date_from, coalesce(date_to, date_from)) AS upto FROM claims WHERE validity_to IS NULL AND status <> 1),
+l AS (SELECT claim_id, catalog_id,
+        sum(round(coalesce(price_approved, price_adjusted, price_asked, 0) * coalesce(qty_approved, qty_provided, 0), 2)) AS amount
+      FROM {CURRENT_LINES} x WHERE coalesce(rejection_reason, 0) = 0 GROUP BY ALL)
+SELECT a.claim_id, b.claim_id AS other_claim_id, x.catalog_id, a.member_id, greatest(a.date_from, b.date_from) AS first_day,
+  a.facility_id = b.facility_id AS same_facility, least(x.amount, y.amount) AS at_risk
+FROM c a JOIN c b ON a.member_id = b.member_id AND a.claim_id < b.claim_id AND a.date_from <= b.upto AND b.date_from <= a.upto
+JOIN l x ON x.claim_id = a.claim_id JOIN l y ON y.claim_id = b.claim_id AND y.catalog_id = x.catalog_id""",
+
+    # An episode ends on a day that no stay reaches over or adjoins.
+    "readmissions": """
+WITH s AS (SELECT * FROM claims WHERE validity_to IS NULL AND status <> 1 AND date_to > date_from),
+e AS (SELECT member_id, date_to AS last_day, arg_max(facility_id, claim_id) AS facility_id FROM s
+      WHERE NOT EXISTS (SELECT 1 FROM s n WHERE n.member_id = s.member_id AND n.date_from <= s.date_to + 1 AND n.date_to > s.date_to)
+      GROUP BY ALL),
+r AS (SELECT e.*, EXISTS (SELECT 1 FROM s WHERE s.member_id = e.member_id AND s.date_from > e.last_day AND s.date_from <= e.last_day + 30) AS back FROM e)
+SELECT facility_id, year(last_day) AS year, count(*) AS episodes, count(*) FILTER (back) AS readmitted,
+  round(CAST(count(*) FILTER (back) * 100 AS DECIMAL(30, 6)) / count(*), 2) AS pct FROM r GROUP BY ALL""",
+
+    "processing_backlog": """
+WITH m AS (SELECT unnest(generate_series(DATE '2021-02-01', DATE '2026-01-01', INTERVAL 1 MONTH)) AS t)
+SELECT CAST(t - INTERVAL 1 MONTH AS DATE) AS month, facility_id, CASE WHEN submit_stamp < t THEN 'process' ELSE 'submit' END AS stage,
+  count(*) AS claims, sum(coalesce(claimed, 0)) AS claimed, median(date_diff('day', date_claimed, CAST(t AS DATE))) AS median_days,
+  max(date_diff('day', date_claimed, CAST(t AS DATE))) AS oldest_days
+FROM m JOIN claims c ON c.date_claimed < t AND (c.process_stamp IS NULL OR c.process_stamp >= t)
+WHERE c.validity_to IS NULL AND c.status <> 1 GROUP BY ALL""",
+
+    "disease_alerts": """
+WITH w AS (SELECT f.district_id, c.icd_id, date_trunc('week', c.date_from)::DATE AS week_start, count(DISTINCT c.member_id) AS cases
+           FROM claims c JOIN facilities f ON f.facility_id = c.facility_id AND f.validity_to IS NULL WHERE c.validity_to IS NULL GROUP BY ALL),
+b AS (SELECT w.district_id, w.icd_id, w.week_start, w.cases, coalesce(p.cases, 0) AS earlier
+      FROM w CROSS JOIN range(1, 9) AS r(k) LEFT JOIN w p ON p.district_id = w.district_id AND p.icd_id = w.icd_id AND p.week_start = w.week_start - 7 * CAST(k AS INT))
+SELECT district_id, icd_id, week_start, cases, avg(earlier) AS mean_before FROM b WHERE week_start >= DATE '2021-03-01' AND cases >= 3
+GROUP BY ALL HAVING cases > avg(earlier) + 2 * stddev_pop(earlier) + 1e-9""",
 })
