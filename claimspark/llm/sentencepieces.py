@@ -130,7 +130,7 @@ class PieceCodec:
         import sentencepiece
 
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        spec = dict(message_fields(next((v for k, v in message_fields(model) if k == 3), b"")))
+        spec = dict(field for k, v in message_fields(model) if k == 3 for field in message_fields(v))
         self.normaliser = Normaliser(character_map(spec.get(2, b"")), bool(spec.get(3, 1)), bool(spec.get(4, 1)))
         self.unknown = self.processor.unk_id()
         self.widths = np.array([1 if self.processor.is_byte(i) else len(self.processor.id_to_piece(i).encode())
@@ -184,9 +184,10 @@ def read_model(folder: str | None = None) -> bytes:
 
 
 def document_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Token counts and digests of all documents after encoding and decoding."""
+    """Token counts and digests of all documents after encoding and decoding, and of the bytes that each piece came from."""
     docs = spark.read.parquet(os.path.join(path, "documents.parquet"))
     return encode_and_decode(docs, read_model()).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.concat_ws(",", F.col("begins").cast("array<string>"), F.col("ends").cast("array<string>")), 256).alias("spans_sha256"))

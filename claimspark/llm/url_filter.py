@@ -48,11 +48,13 @@ def path_of(url: Column) -> Column:
 def address(url: Column) -> Column:
     """One name for the spellings of a page's address that sites redirect to each other.
 
-    Scheme, query, fragment, a leading ``www.`` or ``m.`` and a closing slash
-    are left out. NULL for a text without a host.
+    Scheme, fragment, a leading ``www.`` or ``m.`` and the path's closing
+    slash are left out, and the query's parts are sorted: different queries
+    are different pages. NULL for a text without a host.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/+$", "")))
+    query = F.array_join(F.array_sort(F.split(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), "&")), "&")
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
 def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:

@@ -19,10 +19,14 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
 
 
-def test_pieces_spans_and_decoding(docs):
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc", "nfkc_cf"])
+def test_pieces_spans_and_decoding(docs, rules):
     import sentencepiece
 
     model = sentencepieces.read_model()
+    if rules:  # the same pieces behind one of the library's own character maps
+        model += sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+        assert len(sentencepieces.PieceCodec(model).normaliser.replacements) > 1000
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     rows = sentencepieces.encode_and_decode(docs, model).collect()
     assert len(rows) == len(TEXTS)
@@ -36,6 +40,8 @@ def test_pieces_spans_and_decoding(docs):
         for piece, a, b in zip(library.encode(text, return_type="proto").pieces, row.begins, row.ends):
             if not library.is_byte(piece.id) and piece.surface:
                 assert data[a:b].decode().strip() == piece.surface.strip()
+        if rules and text.startswith("ﬁne"):  # "fi" came from one character of three bytes
+            assert (row.begins[0], row.ends[0]) == (0, 5) and len(row.ids) < len(text)
 
 
 def test_pieces_of_no_rows(docs):

@@ -84,3 +84,31 @@ def test_targets_resolve_as_in_a_browser(spark):
 
 def test_empty_table(spark):
     assert judged(spark, []) == []
+
+
+def test_pages_behind_one_path_are_told_apart_by_their_queries(spark):
+    rules = (Rule("bad.test", "/", False),)
+    canonical = '<link rel="canonical" href="{}">'.format
+    rows = [(1, "http://a.test/p?id=1", canonical("http://bad.test/")), (2, "http://a.test/p?id=2", ""), (3, "http://a.test/p", ""),
+            (4, "http://b.test/", canonical("http://a.test/p?b=2&a=1#top")), (5, "http://c.test/", canonical("https://www.a.test/p?a=1&b=2")),
+            (6, "http://a.test/p?a=1&b=2", canonical("http://bad.test/x"))]
+    assert {row[0]: row[4] for row in judged(spark, rows, rules)} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "block"}
+
+
+def test_verdicts_on_random_link_graphs(spark):
+    draw = random.Random(8)
+    rules = (Rule("bad.test", "/", False), Rule("good.test", "/", True))
+    site = lambda i: "bad.test" if i % 19 == 0 else "good.test" if i % 23 == 0 else "plain.test"
+    urls = {i: f"http://{site(i)}/{i}" for i in range(300)}
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(170)]
+    group = {i: {i} for i in urls}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for member in group[b]:
+                group[member] = group[a]
+    sites = {i: {site(k) for k in group[i]} for i in urls}
+    own = {"bad.test": "block", "good.test": "allow"}
+    expected = {i: own.get(site(i)) or ("block" if "bad.test" in sites[i] and "good.test" not in sites[i] else "allow") for i in urls}
+    redirects = spark.createDataFrame([(urls[a], urls[b]) for a, b in links], "from_url string, to_url string")
+    assert {row[0]: row[4] for row in judged(spark, [(i, u, None) for i, u in urls.items()], rules, redirects)} == expected
