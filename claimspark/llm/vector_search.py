@@ -180,30 +180,43 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     non-finite numbers take no part, nor do NULL ids; repeated rows count
     once; vectors of another length than the query are not compared.
 
-    Every shard's graph is searched with every block of queries, and the
-    shards' answers are merged. The index and the blocks are written tables.
+    Every shard's graph is searched with all queries, and the shards' answers
+    are merged. The queries travel to the graphs in blocks: a task reads a
+    graph once, then searches it with one block after the other, so that it
+    holds one graph and one block. Only where there are fewer graphs than
+    partitions do several tasks get a copy of the same graph.
     """
     clean = lambda table: table.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull())
     index = build_index(clean(vectors), k)
     asked = clean(queries).distinct()
     blocks = max(1, -(-asked.count() // BLOCK))
+    shards = index.agg(F.coalesce(F.max("shard"), F.lit(-1)) + 1).first()[0]
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(blocks, -(-partitions // max(shards, 1)))
+    each = lambda n: F.explode(F.slice(F.sequence(F.lit(0), F.lit(n)), 1, n))
     packed = (asked.groupBy(F.size("embedding").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-              .agg(F.collect_list("vec_id").alias("query_ids"), F.flatten(F.collect_list("embedding")).alias("flat")))
+              .agg(F.collect_list("vec_id").alias("query_ids"), F.flatten(F.collect_list("embedding")).alias("flat"))
+              .withColumns({"part": F.pmod("block", F.lit(parts)).cast("int"), "shard": each(shards)}))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = None
         for row in (r for batch in batches for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
             dims = row["dims"]
-            own = np.frombuffer(row["vectors"], np.float32).reshape(-1, dims)
-            ids, copies = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["copies"], "<i4")
-            links, layers = np.frombuffer(row["links"], "<i4"), []
-            for level, size in enumerate(row["sizes"]):
-                width = LINKS if level else 2 * LINKS
-                layers.append(links[:size * width].reshape(size, width))
-                links = links[size * width:]
-            graph = Graph(own, layers)
+            if row["vectors"] is not None:
+                place = row["shard"], row["part"], dims
+                own = np.frombuffer(row["vectors"], np.float32).reshape(-1, dims)
+                ids, copies = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["copies"], "<i4")
+                links, layers = np.frombuffer(row["links"], "<i4"), []
+                for level, size in enumerate(row["sizes"]):
+                    width = LINKS if level else 2 * LINKS
+                    layers.append(links[:size * width].reshape(size, width))
+                    links = links[size * width:]
+                graph, starts = Graph(own, layers), np.cumsum(copies) - copies
+                continue
+            if place != (row["shard"], row["part"], dims):
+                continue  # the shard holds no vectors of this length
             asked = np.array(row["flat"], np.float32).reshape(-1, dims)
             found = beam_search(own, layers[0], asked, descend(graph, asked), max(BEAM, 2 * k))[0][:, :k + 1]
-            starts = np.cumsum(copies) - copies
             out = []
             for query_id, query, near in zip(row["query_ids"], asked, found):
                 near = near[near >= 0]
@@ -213,9 +226,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 out.append((np.full(len(best), query_id), hits[best], scores[best]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], names=["query_id", "vec_id", "score"])
 
-    pairs = packed.join(index, "dims").repartition(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "block")
+    # Within a partition each graph comes right before its blocks of queries, as it has no block number.
+    dealt = (index.withColumn("part", each(parts)).unionByName(packed, allowMissingColumns=True)
+             .repartition(partitions, "shard", "part").sortWithinPartitions("shard", "part", "dims", F.asc_nulls_first("block")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    return (dealt.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
