@@ -19,6 +19,7 @@ from claimspark.operators import intake as I
 from claimspark.operators import finance as FIN
 from claimspark.operators import indicators as K
 from claimspark.operators import oversight as OV
+from claimspark.operators import risk as RISK
 from claimspark.operators import search as Q
 from claimspark.operators import validation as VAL
 from claimspark.operators import pricing as P
@@ -608,3 +609,7 @@ def processing_backlog(spark: SparkSession, path: str, first: dt.date = dt.date(
 
 def disease_alerts(spark: SparkSession, path: str, first: dt.date = dt.date(2021, 3, 1)) -> DataFrame:
     return OV.disease_alerts(tables(spark, path), first)
+
+
+def rejection_risk(spark: SparkSession, path: str, held_out_from: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    return RISK.rejection_risk(tables(spark, path), held_out_from)
