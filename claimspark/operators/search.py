@@ -137,6 +137,17 @@ def scope_claims(t: ClaimTables, viewer: Viewer, claims: DataFrame | None = None
     return df.limit(0)
 
 
+def scope_by_claim(t: ClaimTables, viewer: Viewer, rows: DataFrame) -> DataFrame:
+    """Those ``rows`` whose current claim (claim_id) the viewer may see: feedback, prompts, or requests to change claims.
+
+    Rows of new claims, which bring their own facility_id, go through
+    :func:`scope_claims` instead.
+    """
+    if viewer.kind == "technical":
+        return rows
+    return rows.join(scope_claims(t, viewer).select("claim_id"), "claim_id", "left_semi")
+
+
 class StatusRequestError(ValueError):
     """A status request that the viewer's rights do not allow."""
 
@@ -289,8 +300,15 @@ def page_claims(claims: DataFrame, order_by: list[str], first: int, offset: int
     return page.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
 
 
-def claim_details(t: ClaimTables, ids: DataFrame | None = None) -> DataFrame:
-    """Claims with member, facility, current line count and current attachment count."""
+def claim_details(t: ClaimTables, ids: DataFrame | None = None, returns: DataFrame | None = None,
+                  runs: DataFrame | None = None) -> DataFrame:
+    """Claims with member, facility, current line count and current attachment count.
+
+    With ``returns``, the rows that returning claims wrote, ``return_history``
+    lists a claim's returns, oldest first, with all their columns; it is
+    empty for a claim never returned. With ``runs`` (claim_id, run_id,
+    status), ``first_run`` is the smallest run_id in status 0, if any.
+    """
     claims = t.current_claims()
     if ids is not None:
         claims = claims.join(ids, [c for c in ids.columns if c in ("claim_id", "uuid")], "left_semi")
@@ -301,7 +319,7 @@ def claim_details(t: ClaimTables, ids: DataFrame | None = None) -> DataFrame:
         "facility_id", F.col("code").alias("facility_code"), F.col("name").alias("facility_name")))
     lines = t.current_lines().groupBy("claim_id").agg(F.count(F.lit(1)).alias("lines"))
     att = t.current("claim_attachments").groupBy("claim_id").agg(F.count(F.lit(1)).alias("attachments"))
-    return (
+    details = (
         claims.select("claim_id", "uuid", "member_id", "facility_id")
         .join(members, "member_id", "left").join(facilities, "facility_id", "left")
         .join(lines, "claim_id", "left").join(att, "claim_id", "left")
@@ -309,6 +327,14 @@ def claim_details(t: ClaimTables, ids: DataFrame | None = None) -> DataFrame:
                 F.coalesce("lines", F.lit(0)).alias("lines"),
                 F.coalesce("attachments", F.lit(0)).alias("attachments"))
     )
+    if returns is not None:
+        entry = F.struct("returned_at", *[c for c in returns.columns if c not in ("claim_id", "returned_at")])
+        past = returns.groupBy("claim_id").agg(F.array_sort(F.collect_list(entry)).alias("return_history"))
+        details = details.join(past, "claim_id", "left").withColumn(
+            "return_history", F.coalesce("return_history", F.array().cast(past.schema["return_history"].dataType)))
+    if runs is not None:
+        details = details.join(runs.where("status = 0").groupBy("claim_id").agg(F.min("run_id").alias("first_run")), "claim_id", "left")
+    return details
 
 
 def same_diagnosis_claims(t: ClaimTables, probes: DataFrame) -> DataFrame:

@@ -467,14 +467,16 @@ def stateless_row_checks(t: ClaimTables, claims: DataFrame, categories: DataFram
 
 def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool = False,
                     candidates: DataFrame | None = None, validations_disabled: bool = False,
-                    cover_rows: DataFrame | None = None) -> DataFrame:
+                    cover_rows: DataFrame | None = None, check_max: bool = False) -> DataFrame:
     """Judge every line of the batch claims and give claim verdicts.
 
     Returns one row per line: reason (0 passed), ``new_qty`` when a count
     limit cut the quantity, ``claim_ok`` (some line passed) and ``accepted``
     (the claim counts against the member's later claims; with
     ``require_products`` also every passed line must have a product
-    candidate, given by ``candidates`` as line_id, has_candidate).
+    candidate, given by ``candidates`` as line_id, has_candidate). With
+    ``check_max`` a service beyond its category's limit rejects all lines of
+    its claim, and ``new_qty`` is 0 for every rejected line.
     """
     from functools import partial
 
@@ -490,8 +492,9 @@ def validate_claims(t: ClaimTables, claims: DataFrame, require_products: bool =
         "line_id", "rank", "wait_fail", "limit", "used_stored", "effective", "expiry", "c", "cat_max", "cat_code",
         "count_stored")).alias("cover"))
     lines = lines.join(cover, "line_id", "left")
+    claim_wide = frozenset(code for _, code in CATEGORY_LIMITS.values()) if check_max else frozenset()
     return run_sorted_folds(lines, ["member_id"], "claim_id", ["date_claimed", "claim_id", "line_id"],
-                            partial(MemberJudge, require_products), member_fold_step, LINE_FOLD_SCHEMA)
+                            partial(MemberJudge, require_products, claim_wide), member_fold_step, LINE_FOLD_SCHEMA)
 
 
 def validation_inputs(t: ClaimTables, claims: DataFrame, candidates: DataFrame | None = None,
