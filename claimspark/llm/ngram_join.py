@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimspark.functions.joins import small
 from claimspark.llm.batches import by_bytes, lists
 from claimspark.llm.components import connected_components
 from claimspark.session import materialize
@@ -197,9 +198,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links = (docs.select("doc_id", "text").join(placed, "doc_id").groupBy("component", "tile")
              .applyInPandas(compare, "a bigint, b bigint"))
     classes = connected_components(links)
-    joined = sets.select("doc_id", "n_shingles", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = joined.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(smallest, "component", "left").select(
+    # Sets that several rows have, or that link to others, are named once each; these names then go to the rows.
+    named = (sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
+             .join(classes, "node", "left").where("rows > 1 or component is not null"))
+    named = materialize(named, "named_sets")
+    smallest = materialize(named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
+    names = materialize(named.join(small(smallest), "component", "left").select(
+        "node", F.coalesce("component_id", "doc_id").alias("component_id")), "set_names")
+    return sets.select("doc_id", "n_shingles", "node").join(small(names), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
