@@ -4,7 +4,8 @@ Check-ins arrive in file order, some weeks late and some twice. Each
 micro-batch (``foreachBatch``) first drops check-ins already stored (by id)
 and appends the new ones to a de-duplicated event table; results for the
 days or claims the batch touches are then recomputed from that table and
-written as a new delta keyed by batch id. A batch replayed after a restart
+written as a new delta keyed by batch id. A run takes all waiting files as one
+batch, so it reads stored check-ins back once, however many files came. A batch replayed after a restart
 finds its ids already stored and rewrites the same delta, so nothing is lost
 or counted twice, and late rows always land in their own day. The stream's
 checkpoint lives in the shared checkpoint folder.
@@ -21,10 +22,13 @@ from claimspark.schemas import TABLE_DDL
 from claimspark.operators.workflow import flag_frequent_visits
 
 
-def check_in_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Check-ins under ``source`` (a folder or file pattern) read as a stream, oldest files first."""
-    return (spark.readStream.schema(TABLE_DDL["check_ins"]).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(source))
+def check_in_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Check-ins under ``source`` (a folder or file pattern) read as a stream, oldest files first.
+
+    A batch takes all waiting files, or at most ``files_per_batch``.
+    """
+    stream = spark.readStream.schema(TABLE_DDL["check_ins"]).option("latestFirst", "false")
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(source)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,13 +58,15 @@ def store_events(batch: DataFrame, batch_id: int, events_path: str) -> DataFrame
     """Append the batch's unseen check-ins to the event table (partitioned by month);
     return the batch's rows, de-duplicated."""
     fresh = _new_events(batch, events_path)
-    fresh.write.mode("append").partitionBy("month").parquet(events_path)
+    # Each month's rows meet before they are written, so a batch adds a few files to it, not one a task.
+    fresh.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(events_path)
     return _with_day(batch.dropDuplicates(["check_in_id"]))
 
 
-def _latest(deltas: DataFrame, key: list[str]) -> DataFrame:
-    last = deltas.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return deltas.join(last, [*key, "batch_id"]).drop("batch_id")
+def latest(deltas: DataFrame, key: list[str]) -> DataFrame:
+    """The row of every key from the last batch that wrote it; NULL is a key like any other."""
+    others = [c for c in deltas.columns if c not in (*key, "batch_id")]
+    return deltas.groupBy(*key).agg(F.max_by(F.struct(*others), "batch_id").alias("_last")).select(*key, "_last.*")
 
 
 def visit_counts_batch(out: str):
@@ -74,10 +80,8 @@ def visit_counts_batch(out: str):
         touched = rows.select("facility_id", "day").distinct()
         months = [r.month for r in rows.select("month").distinct().collect()]
         stored = spark.read.parquet(events).filter(F.col("month").isin(months))
-        keys = touched.select(F.coalesce("facility_id", F.lit(-1)).alias("_f"), "day").distinct()
-        counts = (stored.join(touched.select("day").distinct(), "day", "left_semi")
-                  .withColumn("_f", F.coalesce("facility_id", F.lit(-1)))
-                  .join(keys, ["_f", "day"], "left_semi").drop("_f"))
+        same = F.col("t.facility_id").eqNullSafe(F.col("s.facility_id")) & (F.col("t.day") == F.col("s.day"))
+        counts = stored.alias("s").join(touched.alias("t"), same, "left_semi")
         agg = counts.groupBy("facility_id", "day").agg(
             F.countDistinct("check_in_id").alias("visits"), F.countDistinct("member_id").alias("members"))
         agg.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -88,11 +92,7 @@ def visit_counts_batch(out: str):
 
 def read_visit_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current daily counts: the latest delta of every (facility, day)."""
-    deltas = spark.read.parquet(os.path.join(out, "counts", "*"))
-    last = deltas.groupBy(F.coalesce("facility_id", F.lit(-1)).alias("_f"), "day").agg(
-        F.max("batch_id").alias("batch_id"))
-    return (deltas.withColumn("_f", F.coalesce("facility_id", F.lit(-1))).join(last, ["_f", "day", "batch_id"])
-            .select("facility_id", "day", "visits", "members"))
+    return latest(spark.read.parquet(os.path.join(out, "counts", "*")), ["facility_id", "day"])
 
 
 def run_visit_counts(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
@@ -129,7 +129,7 @@ def run_check_in_flags(spark: SparkSession, source: str, claims: DataFrame, out:
     base = claims.select("claim_id")
     if not _exists(spark, flags_path):
         return base.select("claim_id", F.lit(0).cast("bigint").alias("check_ins"), F.lit(False).alias("flagged"))
-    latest = _latest(spark.read.parquet(os.path.join(flags_path, "*")), ["claim_id"])
-    return base.join(latest, "claim_id", "left").select(
+    flags = latest(spark.read.parquet(os.path.join(flags_path, "*")), ["claim_id"])
+    return base.join(flags, "claim_id", "left").select(
         "claim_id", F.coalesce("check_ins", F.lit(0)).cast("bigint").alias("check_ins"),
         F.coalesce("flagged", F.lit(False)).alias("flagged"))
