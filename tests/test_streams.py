@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from claimspark.streaming.check_ins import run_visit_counts
+from claimspark.streaming.check_ins import run_check_in_flags, run_visit_counts
 
 
 def check_in(number, day, member=1, facility=1):
@@ -37,3 +37,14 @@ def test_waiting_check_ins_are_counted_in_one_batch(spark, files, tmp_path):
     assert len(glob.glob(os.path.join(out, "events", "month=*", "*.parquet"))) == 1
     files("check_ins", [check_in(0, 1), check_in(20, 1, 2)], [check_in(21, 5, 0, None)])
     assert counts() == sorted([(1, day(1), 4, 2), (1, day(2), 2, 1), (None, day(5), 6, 5)], key=str)
+
+
+def test_waiting_check_ins_flag_claims_in_one_batch(spark, table_of, files, tmp_path):
+    out, kept = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    claims = table_of("claims", [{"claim_id": m, "member_id": m, "date_from": dt.date(2024, 3, 20)} for m in (1, 2, 3)])
+    source = files("check_ins", [check_in(1, 1)], [check_in(2, 2)], [check_in(3, 3), check_in(4, 3, 2)])
+    flags = lambda: sorted(tuple(r) for r in run_check_in_flags(spark, source, claims, out, kept).collect())
+    assert flags() == [(1, 3, True), (2, 1, False), (3, 0, False)]
+    assert len(os.listdir(os.path.join(out, "flags"))) == 1
+    files("check_ins", [check_in(4, 3, 2), check_in(5, 4, 2)], [check_in(6, 20, 2)])
+    assert flags() == [(1, 3, True), (2, 3, True), (3, 0, False)]
