@@ -2,7 +2,8 @@
 
 Each micro-batch stores the versions it has not seen (by id and period), then
 recomputes the target row of every uuid it touched from the stored
-versions: the live row (no ``legacy_id``) gives claim id and status, a set
+versions (a run takes all waiting files as one batch, so it reads those back
+once): the live row (no ``legacy_id``) gives claim id and status, a set
 ``validity_to`` on it marks the claim deleted, and ``versions`` counts all
 rows of the uuid. Closed copies never replace the live row. Because the
 target rows are recomputed from stored versions, the result does not depend
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.schemas import TABLE_DDL
-from claimspark.streaming.check_ins import _exists
+from claimspark.streaming.check_ins import _exists, latest
 
 
 BUCKETS = 64
@@ -26,15 +27,14 @@ VERSION = ["claim_id", "validity_from", "validity_to"]
 
 
 def claim_stream(spark: SparkSession, source: str) -> DataFrame:
-    return spark.readStream.schema(TABLE_DDL["claims"]).option("maxFilesPerTrigger", 1).parquet(source)
+    return spark.readStream.schema(TABLE_DDL["claims"]).parquet(source)
 
 
 def merge_rows(versions: DataFrame) -> DataFrame:
     """Target rows from a set of versions: one per uuid with a live row."""
-    live = (versions.filter(F.col("legacy_id").isNull())
-            .groupBy("uuid").agg(F.max(F.struct("validity_from", "validity_to", "claim_id", "status")).alias("_l")))
-    counts = versions.groupBy("uuid").agg(F.countDistinct("claim_id").alias("versions"))
-    return live.join(counts, "uuid").select(
+    live = F.when(F.col("legacy_id").isNull(), F.struct("validity_from", "validity_to", "claim_id", "status"))
+    rows = versions.filter("uuid is not null").groupBy("uuid").agg(F.max(live).alias("_l"), F.countDistinct("claim_id").alias("versions"))
+    return rows.filter("_l is not null").select(
         "uuid", F.col("_l.claim_id").alias("claim_id"), F.col("_l.status").alias("status"), "versions",
         F.col("_l.validity_to").isNotNull().alias("deleted"))
 
@@ -48,18 +48,20 @@ def merge_batch(out: str):
         # All versions of a claim share its uuid, so they share a bucket: a batch
         # reads back only the buckets it touches.
         # A live row keeps its id when it changes, so a version is known by its period as well.
-        keyed = batch.dropDuplicates(VERSION).withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.lit(BUCKETS)))
-        buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-        fresh = keyed
-        if _exists(spark, stored_path):
+        fresh = batch.dropDuplicates(VERSION).withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.lit(BUCKETS)))
+        known = _exists(spark, stored_path)
+        if known:
+            buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
             stored = spark.read.parquet(stored_path).filter(F.col("bucket").isin(buckets))
-            known = stored.select("bucket", *[F.col(c).alias(f"_{c}") for c in VERSION])
-            same = [keyed[c].eqNullSafe(known[f"_{c}"]) for c in VERSION]
-            fresh = keyed.join(known, [keyed["bucket"] == known["bucket"], *same], "left_anti")
-        fresh.write.mode("append").partitionBy("bucket").parquet(stored_path)
-        touched = batch.select("uuid").distinct()
-        stored = spark.read.parquet(stored_path).filter(F.col("bucket").isin(buckets))
-        rows = merge_rows(stored.join(touched, "uuid", "left_semi"))
+            old = stored.select("bucket", *[F.col(c).alias(f"_{c}") for c in VERSION])
+            same = [fresh[c].eqNullSafe(old[f"_{c}"]) for c in VERSION]
+            fresh = fresh.join(old, [fresh["bucket"] == old["bucket"], *same], "left_anti")
+        # Each bucket's rows meet before they are written, so a batch adds a few files to it, not one a task.
+        fresh.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(stored_path)
+        stored = spark.read.parquet(stored_path)
+        if known:
+            stored = stored.filter(F.col("bucket").isin(buckets)).join(batch.select("uuid").distinct(), "uuid", "left_semi")
+        rows = merge_rows(stored)
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(deltas, f"batch-{batch_id:010d}"))
 
@@ -68,8 +70,7 @@ def merge_batch(out: str):
 
 def read_target(spark: SparkSession, out: str) -> DataFrame:
     deltas = spark.read.parquet(os.path.join(out, "target", "*"))
-    last = deltas.groupBy("uuid").agg(F.max("batch_id").alias("batch_id"))
-    return deltas.join(last, ["uuid", "batch_id"]).drop("batch_id")
+    return latest(deltas, ["uuid"])
 
 
 def merge_claim_versions(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:

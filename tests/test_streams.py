@@ -7,6 +7,7 @@ import os
 import pytest
 
 from claimspark.streaming.check_ins import run_check_in_flags, run_visit_counts
+from claimspark.streaming.claim_versions import merge_claim_versions
 
 
 def check_in(number, day, member=1, facility=1):
@@ -48,3 +49,15 @@ def test_waiting_check_ins_flag_claims_in_one_batch(spark, table_of, files, tmp_
     assert len(os.listdir(os.path.join(out, "flags"))) == 1
     files("check_ins", [check_in(4, 3, 2), check_in(5, 4, 2)], [check_in(6, 20, 2)])
     assert flags() == [(1, 3, True), (2, 3, True), (3, 0, False)]
+
+
+def test_waiting_claim_versions_are_merged_in_one_batch(spark, files, tmp_path):
+    out, kept = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    row = lambda n, status, day: {"claim_id": n, "uuid": f"u{n}", "status": status, "validity_from": dt.datetime(2024, 1, day)}
+    source = files("claims", *([row(n, 2, 1), row(n + 10, 2, 1)] for n in range(4)))
+    merged = lambda: {r.claim_id: (r.uuid, r.status, r.versions, r.deleted) for r in merge_claim_versions(spark, source, out, kept).collect()}
+    first = {n: (f"u{n}", 2, 1, False) for n in (0, 1, 2, 3, 10, 11, 12, 13)}
+    assert merged() == first
+    assert len(os.listdir(os.path.join(out, "target"))) == 1
+    files("claims", [row(1, 4, 2)], [row(2, 8, 3)])
+    assert merged() == first | {1: ("u1", 4, 1, False), 2: ("u2", 8, 1, False)}
