@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimspark.config import BYPASSED, DEFAULT, DELIVERED, NOT_SELECTED, REJECTED, TRANSITIONS, Settings
 from claimspark.functions.columns import round_money
 from claimspark.operators.versions import fresh_ids, snapshot_history
+from claimspark.session import materialize
 from claimspark.sources.tables import ClaimTables
 
 
@@ -145,6 +146,8 @@ def reject_claims(requests: DataFrame, t: ClaimTables, now: dt.datetime, diversi
     res = res.select("claim_id", "new_status",
                      F.when(rejected, F.col("_r.code")).otherwise(F.col("rejection_reason")).cast("int").alias("rejection_reason"),
                      F.when(rejected, F.col("_r.note")).otherwise(F.col("rejection_note")).alias("rejection_note"), "error")
+    # Three outputs need the decisions: they are made once, not again in the tasks that sort whole claims.
+    res = materialize(res, "rejections")
     moved = res.filter("error is null").select("claim_id", F.col("new_status").alias("status"), "rejection_reason", "rejection_note")
     copies, _ = snapshot_history(t.claims, t.claim_lines, moved, now)
     return {"claims": copies.unionByName(new_claim_versions(t.claims, moved, now)), "result": res}
