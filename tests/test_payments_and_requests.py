@@ -86,6 +86,14 @@ def test_rejections_need_a_code_and_follow_the_first_rule_that_fits(spark, bundl
     assert changes["claims"].filter("legacy_id is not null").count() == 4
 
 
+def test_rejections_are_decided_once_for_all_outputs(spark, bundle):
+    t = bundle(claims=[{"claim_id": i, "uuid": f"u{i}", "status": 22} for i in (1, 2)])
+    requests = spark.createDataFrame([(1, 12, "too many")], "claim_id long, code int, note string")
+    result = workflow.reject_claims(requests, t, NOW)["result"]
+    assert [tuple(r) for r in result.collect()] == [(1, 1, 12, "too many", None)]
+    assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_entered_claims_are_inserted_edited_or_refused(spark, bundle):
     claim = lambda i, status, code: {"claim_id": i, "uuid": f"u{i}", "status": status, "code": code, "date_claimed": DAY, "explanation": "old",
                                      "visit_type": "O"}
