@@ -50,16 +50,21 @@ def check_transitions(requests: DataFrame, claims: DataFrame, rights: Sequence[i
 def flag_frequent_visits(claims: DataFrame, check_ins: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Check-ins of the claim's member from ``date_from - 30`` days through the end of ``date_from``.
 
-    Check-ins are counted once per id and per (member, day); each claim then
-    meets the 31 days of its window by equality on (member, day), so a busy
-    member never pairs every claim with every check-in.
+    Check-ins are counted once per id and per (member, day). Days are cut into
+    blocks as long as a claim's window, so a claim meets the at most two
+    blocks of its window by equality: a busy member never pairs every claim
+    with every check-in, and no claim is sent around once a day.
     """
     days = cfg.frequent_visit_days
+    block = lambda day: F.floor(F.unix_date(day) / F.lit(days + 1))
     per_day = (check_ins.dropDuplicates(["check_in_id"])
-               .groupBy("member_id", F.to_date("check_in_at").alias("day")).agg(F.count(F.lit(1)).alias("_n")))
-    window = claims.select("claim_id", "member_id", F.explode(
-        F.sequence(F.date_sub("date_from", days), F.col("date_from"))).alias("day"))
-    counts = window.join(per_day, ["member_id", "day"]).groupBy("claim_id").agg(F.sum("_n").alias("check_ins"))
+               .groupBy("member_id", F.to_date("check_in_at").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("block", block(F.col("day"))))
+    first = F.date_sub("date_from", days)
+    window = claims.select("claim_id", "member_id", first.alias("first"), F.col("date_from").alias("last"),
+                           F.explode(F.sequence(block(first), block(F.col("date_from")))).alias("block"))
+    counts = (window.join(per_day, ["member_id", "block"]).filter(F.col("day").between(F.col("first"), F.col("last")))
+              .groupBy("claim_id").agg(F.sum("_n").alias("check_ins")))
     return claims.select("claim_id").join(counts, "claim_id", "left").select(
         "claim_id", F.coalesce("check_ins", F.lit(0)).cast("bigint").alias("check_ins"),
         (F.coalesce("check_ins", F.lit(0)) >= cfg.frequent_visit_count).alias("flagged"))

@@ -57,6 +57,33 @@ def test_frequent_visits_window(spark):
     assert got == {1: (3, True), 2: (2, False)}
 
 
+def rows_made(df, kind):
+    """How many rows the plan's nodes of one kind made while ``df`` was collected."""
+    df.collect()
+    nodes, made = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif "QueryStage" in name:
+            nodes.append(node.plan())
+        else:
+            made += node.metrics().apply("numOutputRows").value() if name == kind else 0
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return made
+
+
+def test_frequent_visits_send_a_claim_at_most_twice(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(100)]
+    claims = spark.createDataFrame([(n, n % 2, day) for n, day in enumerate(days)], "claim_id long, member_id long, date_from date")
+    check_ins = spark.createDataFrame([(n, n % 2, dt.datetime.combine(day, dt.time(23))) for n, day in enumerate(days)],
+                                      "check_in_id long, member_id long, check_in_at timestamp_ntz")
+    flags = W.flag_frequent_visits(claims, check_ins)
+    assert 100 <= rows_made(flags, "Generate") <= 200
+    assert {r.claim_id: r.check_ins for r in flags.collect()} == {n: min(n, 30) // 2 + 1 for n in range(100)}
+
+
 def test_high_amounts(spark):
     df = spark.createDataFrame([(1, Decimal("10000.00")), (2, Decimal("10000.01")), (3, None)],
                                "claim_id long, claimed decimal(18,2)")
