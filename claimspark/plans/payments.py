@@ -53,7 +53,7 @@ def pay_batch_runs(t: ClaimTables, budget: Decimal, now: dt.datetime, payments:
     return {
         "claims": claim_copies.unionByName(new_versions(t.claims, res.select("claim_id", "remunerated", "status"), now)),
         "claim_lines": line_copies.unionByName(new_line_versions(
-            t.claim_lines, paid.select("claim_id", "line_id", "remunerated_amount"), now)),
+            t.current_lines(claims).select(*t.claim_lines.columns), paid.select("claim_id", "line_id", "remunerated_amount"), now)),
         "payments": shares.select("run_id", F.lit(now).cast("timestamp_ntz").alias("paid_at"),
                                   F.lit(budget).cast("decimal(18,2)").alias("budget"), "run_due", "ratio"),
         "result": res,
