@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 
 class Growing:
@@ -63,17 +64,28 @@ class UnitEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one flat array, and how many each text has."""
-        if len(self._index) > self._most:
-            self._forget()
         units = [self._split(text) for text in texts]
         flat = list(chain.from_iterable(units))
-        if new := [u for u in dict.fromkeys(flat) if u not in self._index]:
+        return self._joined(self._places(flat), [len(u) for u in units])
+
+    def encode_units(self, units: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts already cut into units, of which each text has ``counts``."""
+        coded = units.dictionary_encode()
+        return self._joined(self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()], counts)
+
+    def _places(self, units: list[str]) -> np.ndarray:
+        """Where each unit stands among the known ones, after learning the new ones."""
+        if len(self._index) > self._most:
+            self._forget()
+        if new := [u for u in dict.fromkeys(units) if u not in self._index]:
             self._learn(new)
-        which = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
+        return np.fromiter(map(self._index.__getitem__, units), np.int64, len(units))
+
+    def _joined(self, which: np.ndarray, counts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         sizes = self._sizes.values[which]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         ids = self._ids.values[np.repeat(self._starts.values[which] - (ends - sizes), sizes) + np.arange(total)]
-        last = np.cumsum([len(u) for u in units], dtype=np.int64)
+        last = np.cumsum(counts, dtype=np.int64)
         upto = np.concatenate([[0], ends])[np.concatenate([[0], last])]
         return ids, np.diff(upto)

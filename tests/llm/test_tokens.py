@@ -5,9 +5,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from claimspark.llm import edit_counts, id_archive, sentencepieces
+from claimspark.llm import byte_words, edit_counts, id_archive, sentencepieces
 
 TEXTS = ["", None, "Hello  world ", " ", "\n", "a\tb\nc  d", "ﬁne ① Ｆｕｌｌ width", "日本語のテキスト 。", "🙂 é e\u0301 \u200bzero\u00a0wide",
          "word " * 30_000, "x" * 20_000, "don't <|endoftext|> stop", "Hello  world "]
@@ -56,6 +57,39 @@ def test_blocks_round_trip(size, bound):
     assert id_archive.unpack(counts, checksums, blocks, bound).tolist() == ids.tolist()
 
 
+@pytest.mark.parametrize("bound", [1 << 20, 1 << 22, 1 << 28])
+def test_blocks_of_large_ids_round_trip(bound):
+    ids = np.random.default_rng(bound).integers(0, bound, 9000)
+    ids[3000:6000] = ids[:3000]
+    assert id_archive.unpack(*id_archive.pack(ids, bound), bound).tolist() == ids.tolist()
+
+
+def test_columns_get_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    # Made up for the test: characters at which the tokenizer may or may not part words.
+    parts = ["a", "b's", "'", "'t ", "''", " ", "  ", "\n", "\n\n", "\r\n", "\t", ".", ",", "_", "<|endoftext|>", "<|endo", "1", "23", "é", "ü",
+             "ж", "Ω", "ª", "²", "×", "“", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "e\u0301", "日本", "🙂", "\x00", "\x1c", "\x7f", "don't"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.choice([0, 1, 2, 3, 5, 30]))) for _ in range(5000)] + [None, "", "x"]
+    vocabulary = id_archive.read_vocabulary()
+    library = Tokenizer.from_str(vocabulary)
+    encoder = byte_words.ColumnEncoder(vocabulary)
+    for column in (pa.array(texts), pa.array(texts).slice(4990), pa.array(texts).slice(1, 0), pa.array([None, ""], pa.string())):
+        ids, sizes = encoder.encode(column)
+        expected = [e.ids for e in library.encode_batch_fast([t or "" for t in column.to_pylist()], add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes))[:-1]] == expected
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(monkeypatch):
+    encoded = []
+    encode = byte_words.ColumnEncoder._encode
+    monkeypatch.setattr(byte_words.ColumnEncoder, "_encode", lambda self, pieces: encoded.extend(pieces) or encode(self, pieces))
+    encoder = byte_words.ColumnEncoder(id_archive.read_vocabulary())
+    encoder.encode(pa.array([f"the word{mark} the über{mark}\nthe word" for mark in (".", ",", "!", "?", ";", ":")]))
+    assert sorted(encoded) == sorted(["the", " word", " the", " über", "\n", *".,!?;:"])
+
+
 def test_repetitive_ids_shrink_and_damage_is_noticed():
     ids = np.tile(np.random.default_rng(1).integers(0, 50_000, 50), 400)
     counts, checksums, blocks = id_archive.pack(ids, 50_000)
